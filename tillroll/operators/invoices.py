@@ -66,26 +66,29 @@ def invoice_objects(parsed: DataFrame) -> DataFrame:
         "*", F.posexplode(objs).alias("invoice_index", "inv")).drop("v")
 
 
-def normalize_invoices(objects: DataFrame) -> DataFrame:
-    """Supplier name filled and title-cased, line count and whether the total is missing.
+def normalize_supplier(name: Column) -> Column:
+    """A null or empty name becomes ``Unknown Supplier``; then strip and title-case (blank gives empty)."""
+    filled = F.when(name.isNull() | (name == ""), F.lit(UNKNOWN_SUPPLIER)).otherwise(name)
+    return title_case(strip(filled))
 
-    A null or empty name becomes ``Unknown Supplier``; a blank one strips to empty.
-    """
+
+def normalize_invoices(objects: DataFrame) -> DataFrame:
+    """Raw invoice fields as text, the normalised supplier name, line count and missing-total flag."""
     inv = F.col("inv")
-    name = jsonv.as_text(inv, "$.supplier_name")
-    filled = F.when(name.isNull() | (name == ""), F.lit(UNKNOWN_SUPPLIER)).otherwise(name)
     items = F.try_variant_get(inv, "$.items", "array<variant>")
     total = jsonv.field(inv, "$.total")
-    return objects.select(
+    fields = objects.select(
         "*",
-        title_case(strip(filled)).alias("supplier_name"),
+        jsonv.as_text(inv, "$.supplier_name").alias("supplier_raw"),
         F.coalesce(F.size(items), F.lit(0)).cast("int").alias("lines"),
         (total.isNull() | F.is_variant_null(total)).alias("total_missing"),
+        jsonv.as_text(inv, "$.total").alias("total_text"),
         jsonv.as_text(inv, "$.invoice_date").alias("date_text"),
         jsonv.as_text(inv, "$.invoice_number").alias("invoice_number"),
         F.coalesce(jsonv.as_bool(inv, "$._is_return"), F.lit(False)).alias("is_return"),
         F.when(F.col("msg_seq").isNotNull(), F.lit("chat")).otherwise(F.lit("upload")).alias("channel"),
     )
+    return fields.withColumn("supplier_name", normalize_supplier(F.col("supplier_raw")))
 
 
 def flag_invoice_dates(invoices: DataFrame, as_of, stale_days: int = 60, future_days: int = 7) -> DataFrame:
@@ -204,7 +207,7 @@ def clean_lines(invoices: DataFrame) -> DataFrame:
 
 def clean_invoice_fields(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Invoice amount (total, or 0 when missing; positive for returns), date and kept line count."""
-    total = clean_amount(jsonv.as_text(F.col("inv"), "$.total"))
+    total = clean_amount(F.col("total_text"))
     amount = F.coalesce(total, F.lit(0).cast("decimal(18,2)"))
     counts = lines.groupBy("reply_id", "invoice_index").agg(F.count(F.lit(1)).alias("clean_lines"))
     return invoices.select(

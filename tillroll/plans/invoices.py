@@ -36,7 +36,11 @@ class Intake:
 def intake(spark: SparkSession, root: str, as_of=AS_OF, replies: DataFrame | None = None) -> Intake:
     """Parse, clean, date-repair and duplicate-check every invoice of the replies."""
     parsed = Inv.parse_extractions(replies if replies is not None else spread(read_table(spark, root, "extractor_replies")))
-    inv = Inv.normalize_invoices(Inv.invoice_objects(parsed))
+    return process(spark, root, Inv.normalize_invoices(Inv.invoice_objects(parsed)), as_of)
+
+
+def process(spark: SparkSession, root: str, inv: DataFrame, as_of=AS_OF) -> Intake:
+    """Clean, date-repair and duplicate-check normalised invoices."""
     lines = Inv.clean_lines(inv)
     cleaned = Inv.clean_invoice_fields(inv, lines).withColumn(
         "invoice_date", Inv.repair_date(F.col("clean_date"), as_of))
