@@ -88,3 +88,23 @@ def pnl_health(spark: SparkSession, root: str) -> DataFrame:
 def overview(spark: SparkSession, root: str) -> DataFrame:
     mom = R.month_over_month(stored_sales(spark, root))
     return Fin.overview(mom, employees(spark, root), read_table(spark, root, "supplier_deliveries"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+LATEST_EMPLOYEES_SQL = """
+SELECT name, arg_max(role, change_seq) AS role, arg_max(monthly_salary, change_seq) AS monthly_salary,
+       arg_max(start_date, change_seq) AS start_date, arg_max(active, change_seq) AS active
+FROM staff_changes GROUP BY name
+"""
+
+PAYROLL_BY_ROLE_SQL = f"""
+SELECT role, CAST(sum(monthly_salary) AS DECIMAL(28,2)) AS monthly_total, count(*) AS headcount
+FROM ({LATEST_EMPLOYEES_SQL}) WHERE active GROUP BY role
+"""
+
+PAYROLL_KPIS_SQL = f"""
+SELECT CAST(coalesce(sum(monthly_salary), 0) AS DECIMAL(28,2)) AS monthly_total, count(*) AS headcount,
+       CAST(sum(monthly_salary) AS DOUBLE) / nullif(count(*), 0) AS mean_salary,
+       CAST(coalesce(sum(monthly_salary), 0) * 12 AS DECIMAL(28,2)) AS annual_total
+FROM ({LATEST_EMPLOYEES_SQL}) WHERE active
+"""

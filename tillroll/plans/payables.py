@@ -114,3 +114,61 @@ def audit_by_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 def supplier_month_matrix(spark: SparkSession, root: str) -> DataFrame:
     return P.supplier_month_matrix(_t(spark, root, "supplier_deliveries"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+AGED_DELIVERIES_SQL = """
+SELECT delivery_id, supplier_name, amount,
+       CAST(DATE '2026-06-30' - delivery_date AS INTEGER) AS age_days,
+       CASE WHEN DATE '2026-06-30' - delivery_date <= 30 THEN '0-30'
+            WHEN DATE '2026-06-30' - delivery_date <= 60 THEN '31-60'
+            WHEN DATE '2026-06-30' - delivery_date <= 90 THEN '61-90'
+            ELSE '90+' END AS bucket
+FROM supplier_deliveries WHERE NOT paid
+"""
+
+SUPPLIER_AGING_SQL = f"""
+WITH aged AS ({AGED_DELIVERIES_SQL})
+SELECT supplier_name,
+       CAST(coalesce(sum(amount) FILTER (WHERE bucket = '0-30'), 0) AS DECIMAL(28,2)) AS d0_30,
+       CAST(coalesce(sum(amount) FILTER (WHERE bucket = '31-60'), 0) AS DECIMAL(28,2)) AS d31_60,
+       CAST(coalesce(sum(amount) FILTER (WHERE bucket = '61-90'), 0) AS DECIMAL(28,2)) AS d61_90,
+       CAST(coalesce(sum(amount) FILTER (WHERE bucket = '90+'), 0) AS DECIMAL(28,2)) AS d90_plus,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS unpaid
+FROM aged GROUP BY supplier_name
+"""
+
+TOGGLED_PAID_SQL = """
+SELECT delivery_id, supplier_name, amount, CASE WHEN delivery_id % 5 = 0 THEN NOT paid ELSE paid END AS paid
+FROM supplier_deliveries
+"""
+
+SETTLED_DELIVERIES_SQL = """
+SELECT delivery_id, supplier_name,
+       paid OR lower(trim(supplier_name)) IN ('harbourline provisions', 'greyfield provisions.') AS paid,
+       NOT paid AND lower(trim(supplier_name)) IN ('harbourline provisions', 'greyfield provisions.') AS changed
+FROM supplier_deliveries
+"""
+
+REMAINING_LINES_SQL = """
+SELECT line_id, delivery_id, description, quantity FROM delivery_lines
+WHERE delivery_id NOT IN (SELECT delivery_id FROM supplier_deliveries WHERE delivery_id % 3 = 0)
+"""
+
+DELIVERY_AUDIT_SQL = """
+WITH top AS (
+    SELECT * FROM supplier_deliveries ORDER BY created_at DESC, delivery_id DESC LIMIT 50
+)
+SELECT CAST(row_number() OVER (ORDER BY t.created_at DESC, t.delivery_id DESC) AS INTEGER) AS position,
+       t.delivery_id, t.supplier_name, t.amount,
+       (SELECT count(*) FROM delivery_lines l WHERE l.delivery_id = t.delivery_id) AS lines,
+       timezone('Europe/Athens', timezone('UTC', t.created_at)) AS created_local,
+       row_number() OVER (ORDER BY t.created_at DESC, t.delivery_id DESC) <= 20 AS recent
+FROM top t
+"""
+
+AUDIT_BY_SUPPLIER_SQL = f"""
+WITH audit AS ({DELIVERY_AUDIT_SQL})
+SELECT supplier_name, count(*) AS deliveries, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM audit GROUP BY supplier_name
+"""

@@ -67,3 +67,57 @@ def reverse_deliveries(spark: SparkSession, root: str) -> DataFrame:
     ids = _t(spark, root, "supplier_deliveries").where(F.col("delivery_id") % 10 == 0).select("delivery_id")
     remaining, _ = St.reverse_deliveries(received, moves, ids)
     return remaining.select("name", "quantity")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+STOCK_STATUS_SQL = """
+SELECT item_id, name, quantity, reorder_threshold,
+       CASE WHEN quantity = 0 THEN 'out'
+            WHEN quantity <= reorder_threshold AND reorder_threshold > 0 THEN 'low'
+            ELSE 'ok' END AS status
+FROM stock_items
+"""
+
+STOCK_KPIS_SQL = """
+SELECT count(*) AS items,
+       count(*) FILTER (WHERE quantity <= reorder_threshold) AS low,
+       count(*) FILTER (WHERE quantity = 0) AS out
+FROM stock_items
+"""
+
+REORDER_THRESHOLDS_SQL = """
+SELECT item_id, name, quantity,
+       CASE WHEN item_id % 3 = 0 AND ((item_id % 7) - 2) * 1000 >= 0
+            THEN CAST(((item_id % 7) - 2) * 1000 AS DECIMAL(18,3)) ELSE reorder_threshold END AS reorder_threshold,
+       updated_at
+FROM stock_items
+"""
+
+MOVEMENT_LOG_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY a.created_at DESC, a.adj_id DESC) AS INTEGER) AS position,
+       a.adj_id, s.name, a.movement_type, a.quantity, a.created_at
+FROM stock_adjustments a JOIN stock_items s USING (item_id)
+WHERE a.quantity > 0 AND a.movement_type IN ('in', 'out')
+ORDER BY a.created_at DESC, a.adj_id DESC
+LIMIT 100
+"""
+
+# The floored balance replayed one change at a time with a recursive CTE, an
+# independent method from the closed form the job uses.
+ADJUSTED_STOCK_SQL = """
+WITH RECURSIVE accepted AS (
+    SELECT a.item_id, a.movement_type, a.quantity,
+           row_number() OVER (PARTITION BY a.item_id ORDER BY a.created_at, a.adj_id) AS rn
+    FROM stock_adjustments a JOIN stock_items s USING (item_id)
+    WHERE a.quantity > 0 AND a.movement_type IN ('in', 'out')
+), run(item_id, rn, bal) AS (
+    SELECT item_id, 0, CAST(quantity AS DECIMAL(38,3)) FROM stock_items
+    UNION ALL
+    SELECT r.item_id, r.rn + 1,
+           CAST(CASE WHEN a.movement_type = 'in' THEN r.bal + a.quantity
+                     ELSE greatest(r.bal - a.quantity, 0) END AS DECIMAL(38,3))
+    FROM run r JOIN accepted a ON a.item_id = r.item_id AND a.rn = r.rn + 1
+)
+SELECT item_id, arg_max(bal, rn) AS quantity, CAST(max(rn) AS BIGINT) AS changes
+FROM run GROUP BY item_id
+"""
