@@ -92,9 +92,9 @@ def overview(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
 LATEST_EMPLOYEES_SQL = """
-SELECT name, arg_max(role, change_seq) AS role, arg_max(monthly_salary, change_seq) AS monthly_salary,
-       arg_max(start_date, change_seq) AS start_date, arg_max(active, change_seq) AS active
-FROM staff_changes GROUP BY name
+SELECT name, role, monthly_salary, start_date, active
+FROM staff_changes
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY change_seq DESC) = 1
 """
 
 PAYROLL_BY_ROLE_SQL = f"""
