@@ -187,12 +187,13 @@ def stored_sales(winners: DataFrame, ingested_at) -> DataFrame:
     return winners.select(*STORED_SALE_COLUMNS, at.alias("ingested_at"))
 
 
-def sale_items(winners: DataFrame) -> DataFrame:
-    """One row per valid item of each winning sale, with the sale's month."""
+def sale_items(winners: DataFrame, with_timestamp: bool = False) -> DataFrame:
+    """One row per valid item of each winning sale, with the sale's month (and timestamp if asked)."""
+    extra = ["timestamp"] if with_timestamp else []
     return winners.select(
         "transaction_id", F.trunc(F.to_date("timestamp"), "month").alias("month"),
-        F.explode("items").alias("it"),
-    ).select(
+        F.explode("items").alias("it"), *extra,
+    ).select(*extra,
         "transaction_id",
         F.col("it.item_index").alias("item_index"),
         F.col("it.item_name").alias("item_name"),

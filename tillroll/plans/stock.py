@@ -55,8 +55,9 @@ def sale_stock_deduction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    data = load_sales(spark, root)
-    sold = data.items.join(data.sales.select("transaction_id", "timestamp"), "transaction_id")
+    from tillroll.operators.sales_feed import sale_items
+
+    sold = sale_items(load_sales(spark, root).winners, with_timestamp=True)
     final, _ = St.stock_ledger(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"),
                                _t(spark, root, "supplier_deliveries"), sold, _t(spark, root, "stock_adjustments"))
     return final
