@@ -6,9 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillroll.session import build_session  # noqa: E402
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -26,6 +23,8 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    from tillroll.session import build_session
+
     session = build_session("tillroll-tests", "local[4]", {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
