@@ -90,10 +90,10 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarra
         if end - begin >= size:
             result.append(np.unique(runs[begin:end - size + 1]))
         elif end > begin:
-            short = np.uint64(end - begin)
-            for value in hashes[begin:end]:
-                short = mix(np.array([short + value], dtype=np.uint64))[0]
-            result.append(np.array([short], dtype=np.uint64))
+            short = np.array([end - begin], dtype=np.uint64)
+            for at in range(begin, end):
+                short = mix(short + hashes[at:at + 1])
+            result.append(short)
         else:
             result.append(np.zeros(0, dtype=np.uint64))
     return result

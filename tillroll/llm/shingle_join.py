@@ -27,7 +27,7 @@ from tillroll.llm.hashing import mix, shingles, slices, words
 from tillroll.llm.storage import stored, table
 
 PARTS = 3
-PIVOTS = 4
+PIVOTS = 8  # of a bucket in the first pass; eight times as many in each later one
 
 
 def differences(size: int, percent: int) -> int:
@@ -113,10 +113,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("hashes").alias("y"))
-    near = pairs.join(left.select("a", "n_a"), "a").join(right.select("b", "n_b"), "b").filter(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return near.join(left.drop("n_a"), "a").join(right.drop("n_b"), "b").select("a", "b", "n", "x", "y").mapInPandas(
+    return pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInPandas(
         keep, f"a {kind}, b {kind}")
 
 
@@ -130,31 +128,36 @@ def _across(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
 
 
 def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Components among classes that share a bucket (signature, id), or None without links."""
+    """Components among classes that share a bucket (signature, id, n), or None without links."""
     found = stored(buckets.select("id").distinct(), "candidates")
     if not found.head(1):
         return None
     sets = stored(shingle_sets(docs.join(found, "id", "left_semi"), size), "candidate-sets")
-    links = components = None
+    components, pivots = None, PIVOTS
     while True:
-        ranked = Window.partitionBy("signature").orderBy("id")
-        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        pivots = F.array(*[F.nth_value("id", k + 1).over(whole) for k in range(PIVOTS)])
-        pairs = stored(buckets.withColumn("a", pivots).select(F.col("id").alias("b"), F.explode("a").alias("a")).filter(
-            "a < b").distinct(), "candidate-pairs")
+        ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("signature").orderBy("id")))
+        first = ranked.filter(F.col("rank") <= pivots).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"))
+        close = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
+        pairs = stored(_across(buckets.withColumnRenamed("id", "b").join(first, "signature").filter((F.col("a") < F.col("b")) & close).select(
+            "a", "b").distinct(), components), "candidate-pairs")
         # most members of a group link to its first pivot; only pairs that this leaves apart are compared after it
-        for step in (pairs.groupBy("b").agg(F.min("a").alias("a")), pairs):
-            linked = _linked(_across(step.select("a", "b"), components), sets, percent)
-            new = stored(linked if links is None else links.unionByName(linked), "similar")
-            links = new
-            components = stored(connected_components(links), "components")
-        rest = buckets.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") > PIVOTS)
-        rest = rest.join(components, rest["id"] == components["node"], "left").select(
-            "signature", "id", F.coalesce("component", "id").alias("component"))
-        open_ = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        buckets = stored(rest.join(open_, "signature", "left_semi").select("signature", "id"), "buckets")
+        for step in (pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), pairs):
+            links = stored(_linked(_across(step, components), sets, percent), "similar")
+            if links.head(1):
+                if components is not None:
+                    links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+                components = stored(connected_components(links), "components")
+        rest = ranked.filter(F.col("rank") > pivots).drop("rank")
+        if components is None:
+            rest = rest.withColumn("component", F.col("id"))
+        else:
+            rest = rest.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
+                "component", F.coalesce("component", "id"))
+        apart = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        buckets = stored(rest.join(apart, "signature", "left_semi").select("signature", "id", "n"), "buckets")
         if not buckets.head(1):
             return components
+        pivots *= 8
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,10 +172,10 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     key = ["n", "key_a", "key_b"]
     classes = stored(signed.filter("n > 0").groupBy(*key).agg(F.min("id").alias("class")), "set-classes")
     rows = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select(
-        F.explode("signatures").alias("signature"), "id")
+        F.explode("signatures").alias("signature"), "id", F.col("n").cast("int").alias("n"))
     ends = Window.partitionBy("signature").orderBy("id")
     shared = rows.withColumn("shared", F.lag("id").over(ends).isNotNull() | F.lead("id").over(ends).isNotNull())
-    buckets = stored(shared.filter("shared").select("signature", "id"), "buckets")
+    buckets = stored(shared.filter("shared").select("signature", "id", "n"), "buckets")
     components = _components_of(buckets, texts, shingle_words, percent)
     members = signed.select("id", *key).join(classes, key, "left")
     if components is None:
