@@ -25,9 +25,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_FOLDED = _EXACT.copy()
-_FOLDED[65:91] = _EXACT[97:123]
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+FOLDED = EXACT.copy()
+FOLDED[65:91] = EXACT[97:123]
 
 
 def _base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +54,15 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray,
         row = last
 
 
-def words(content: np.ndarray, bounds: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(content: np.ndarray, bounds: np.ndarray, values: np.ndarray = FOLDED,
+          breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, starts, first word of each row) of the words of a slice.
 
-    Words are runs of characters other than space and U+0009 to U+000D; ``fold``
-    lower-cases A-Z. Row ``i`` owns the words ``first[i]:first[i + 1]``.
+    Words are runs of bytes outside ``breaks``, by default space and U+0009 to U+000D.
+    ``values`` says which bytes count as equal: ``FOLDED`` lower-cases A-Z, ``EXACT`` does
+    not. Row ``i`` owns the words ``first[i]:first[i + 1]``.
     """
-    inside = ~SPACE[content]
+    inside = ~breaks[content]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     opening = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -70,10 +72,10 @@ def words(content: np.ndarray, bounds: np.ndarray, fold: bool = True) -> tuple[n
     if not len(starts):
         return np.zeros(0, np.uint64), starts, first
     up, down = _base_powers(len(content))
-    values = (_FOLDED if fold else _EXACT)[content]
-    values *= up[:len(content)]
-    values[~inside] = 0
-    return mix(np.add.reduceat(values, starts) * down[starts]), starts, first
+    terms = values[content]
+    terms *= up[:len(content)]
+    terms[~inside] = 0
+    return mix(np.add.reduceat(terms, starts) * down[starts]), starts, first
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
