@@ -78,6 +78,16 @@ def words(content: np.ndarray, bounds: np.ndarray, values: np.ndarray = FOLDED,
     return mix(np.add.reduceat(terms, starts) * down[starts]), starts, first
 
 
+def stems(content: np.ndarray, starts: np.ndarray, size: int, values: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of each word; a shorter word has the hash of the whole word."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _base_powers(len(content))
+    terms = np.r_[np.where(breaks[content], np.uint64(0), values[content]) * up[:len(content)], np.uint64(0)]
+    stops = np.minimum(starts + size, np.r_[starts[1:], len(content)])
+    return mix(np.add.reduceat(terms, np.stack([starts, stops], axis=1).reshape(-1))[::2] * down[starts])
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
     """Per row: the sorted distinct hashes of its runs of ``size`` words.
 

@@ -1,7 +1,7 @@
 """Toxicity by gradient-boosted trees on a few dense features, with calibrated scores.
 
-A lexicon of offensive words is learned from labelled texts. Each text is then described
-by how densely it uses the lexicon, how often next to a second-person pronoun, and by its
+A lexicon of offensive words and word beginnings is learned from labelled texts;
+beginnings catch compounds and inflected forms. Each text is then described by how densely it uses the lexicon, how often next to a second-person pronoun, and by its
 rates of capitals, marks and disguised spellings. Spark's boosted trees score those
 features, and isotonic regression turns their scores into probabilities. Lexicon, trees
 and calibration each learn from their own part of the sample.
@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.hashing import FOLDED, slices, words
+from tillroll.llm.hashing import FOLDED, slices, stems, words
 from tillroll.llm.sampling import fold, labelled_sample
 from tillroll.llm.storage import stored, table
 
@@ -30,6 +30,7 @@ FEATURES = ["hits", "density", "near_you", "capitals", "exclamations", "marks",
 #: second-person pronouns in English, German, French and Spanish
 PRONOUNS = "you your yours you're u ur du dich dir dein deine ihr euch tu toi te vous ton ta votre tú usted ustedes tus"
 NEAR = 5
+STEMS = (4, 5, 6)
 
 #: characters that stand for letters in disguised spellings
 _DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "*": "*"}
@@ -46,6 +47,11 @@ def _tokens(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return words(content, bounds, _VALUES, _BREAKS)
 
 
+def _forms(content: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each word's hash and those of its beginnings of ``STEMS`` bytes, one row per form."""
+    return np.stack([hashes, *[stems(content, starts, size, _VALUES, _BREAKS) for size in STEMS]])
+
+
 def _hashed(text: str) -> np.ndarray:
     content = np.frombuffer(text.encode(), dtype=np.uint8)
     return np.sort(_tokens(content, np.array([0, len(content)]))[0])
@@ -63,9 +69,10 @@ def learn_lexicon(sample: DataFrame, odds: float = 8.0, texts: int = 5) -> np.nd
         found: dict[int, list[np.ndarray]] = {0: [], 1: []}
         labels = frame["label"].to_numpy()
         for row, content, bounds in slices(pa.array(frame["text"], pa.large_string())):
-            hashes, _, first = _tokens(content, bounds)
+            hashes, starts, first = _tokens(content, bounds)
+            forms = _forms(content, hashes, starts)
             for k in range(len(bounds) - 1):
-                found[int(labels[row + k])].append(np.unique(hashes[first[k]:first[k + 1]]))
+                found[int(labels[row + k])].append(np.unique(forms[:, first[k]:first[k + 1]]))
         count = lambda label: np.unique(np.concatenate(found[label] or [np.zeros(0, np.uint64)]), return_counts=True)
         (toxic, often), (clean, other) = count(1), count(0)
         elsewhere = np.zeros(len(toxic))
@@ -88,7 +95,7 @@ def describe(docs: DataFrame, lexicon: np.ndarray, id_col: str = "doc_id", text_
             for row, content, bounds in slices(batch.column("text")):
                 hashes, starts, first = _tokens(content, bounds)
                 per_text = lambda flags, at: np.diff(np.r_[0, np.cumsum(flags)][at]).astype(float)
-                offensive = _within(hashes, lexicon)
+                offensive = _within(_forms(content, hashes, starts).reshape(-1), lexicon).reshape(-1, len(hashes)).any(axis=0)
                 said_to = np.r_[0, np.cumsum(_within(hashes, pronouns))]
                 place = np.arange(len(hashes))
                 text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
