@@ -1,3 +1,66 @@
-"""The corpus pipeline: stages that turn raw documents into packed training sequences."""
+"""The corpus pipeline: raw documents in, packed training sequences out.
 
-STAGES = []
+Each stage takes the documents that the stage before it kept and drops those that its
+operator finds unfit; the last one packs what is left. Stages find the documents to drop,
+which are few, and remove them by id, so texts are not shuffled to filter them. Rows that
+repeat an id are kept or dropped together; rows without an id are kept.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.llm.block_naming import exact_groups
+from tillroll.llm.decontamination import find_passages
+from tillroll.llm.language import UNDETERMINED, fit_languages, identify
+from tillroll.llm.packing import pack
+from tillroll.llm.sampling import labelled_sample
+from tillroll.llm.shingle_join import similar_groups
+from tillroll.llm.storage import stored, table
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents in no language: those without text or without a letter."""
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 8000)
+    return _without(docs, identify(docs, *fit_languages(sample)).filter(f"lang_pred = '{UNDETERMINED}'"))
+
+
+def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps one document of each text."""
+    return _without(docs, exact_groups(docs).filter("NOT kept"))
+
+
+def drop_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps one document of each group linked by 80 % similarity of five-word shingles."""
+    return _without(docs, similar_groups(docs).filter("doc_id != component_id"))
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that hold a passage of the benchmark."""
+    return _without(docs, find_passages(docs, table(spark, folder, "benchmark")))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Packs the remaining documents into training sequences."""
+    return pack(docs)
+
+
+STAGES = [
+    ("language", identify_language),
+    ("exact_dedup", drop_equal_texts),
+    ("near_dedup", drop_similar_texts),
+    ("decontamination", drop_benchmark_passages),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a table folder, each written before the next reads it."""
+    docs = table(spark, folder, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name)
+    return docs
