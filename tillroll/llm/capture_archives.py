@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1) and their merged capture index.
 
-Pages become WARC records in text files of bounded size. A record is its headers, its
+Pages become WARC records in gzipped text files of bounded size. A record is its headers, its
 block and two line ends, so Spark's text writer with that line end writes valid
 archives straight to the shared store. Identical payloads are stored once: the capture
 with the smallest id is a ``response``, later copies are ``revisit`` records that refer
@@ -14,6 +14,7 @@ tree merges the pieces of each range into the ordered capture history.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -76,7 +77,7 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0, a
     ]
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in headers]
     record = F.concat(F.concat_ws(LINE, F.lit("WARC/1.1"), *lines), F.lit(END), block)
-    rows.select(record.alias("value")).write.option("lineSep", END).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).text(path, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -86,7 +87,7 @@ def url_key(url: str) -> str:
 
 
 def read_records(archive: str, content: bytes) -> Iterator[tuple]:
-    """The records of one archive, as index entries, framed by their stated lengths."""
+    """The records of one unpacked archive, as index entries, framed by their stated lengths."""
     at = 0
     while at < len(content):
         body = content.index(b"\r\n\r\n", at) + 4
@@ -113,7 +114,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for archive, content in zip(frame["path"], frame["content"], strict=True):
-                yield pd.DataFrame(sorted(read_records(archive, content)), columns=names).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(sorted(read_records(archive, gzip.decompress(content))), columns=names).astype({"refers_to": "Int64"})
 
     return spark.read.format("binaryFile").load(path).filter("length > 0").select("path", "content").mapInPandas(runs, ENTRY)
 

@@ -4,8 +4,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Sets of similar size fall into the same size band. For each band the hash
 domain of shingles is cut into groups of three parts, and each group gives one
 signature for each two of its parts. Two linked sets differ in so few shingles that
-some group holds at most one difference, so at least one signature is shared; sets that
-share none are never compared. Equal sets are collapsed to one class first.
+some groups hold at most one difference, so at least two signatures are shared; sets
+that share none are never compared. Equal sets are collapsed to one class first.
 
 Only connections matter for groups of near copies: a bucket of equal signatures is
 compared with a few pivots at a time, pairs already connected are skipped, and the rest
@@ -27,6 +27,7 @@ from tillroll.llm.hashing import mix, shingles, slices, words
 from tillroll.llm.storage import stored, table
 
 PARTS = 3
+BROADCAST_ROWS = 1_000_000
 PIVOTS = 8  # of a bucket in the first pass; eight times as many in each later one
 
 
@@ -46,8 +47,9 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
 
     A set in band ``b`` has up to 2**b shingles, and is also enumerated for the next band
     when a linked set may lie there. Where too few of its groups have shingles in two
-    parts, every group is enumerated, and one more signature is shared by all such sets of
-    the band: two linked sets without a common group are both of that kind.
+    parts, every group is enumerated, and the smallest hashes become signatures as well: two
+    linked sets without common groups are both of that kind, and share some of those.
+    Two linked sets that differ always share at least two signatures.
     """
     size = len(hashes)
     band, found = (size - 1).bit_length(), []
@@ -62,22 +64,38 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         content = content.reshape(groups, PARTS)
         used = _enumerated(size, percent)
         rich = np.count_nonzero(np.count_nonzero(content[:used], axis=1) > 1)
-        sparse = rich <= differences(size, percent) // 2
+        sparse = rich <= differences(size, percent) // 2 + 1
         content = content if sparse else content[:used]
         seed = mix(np.arange(len(content), dtype=np.uint64) + np.uint64(b << 40))
         for left, right in ((0, 1), (0, 2), (1, 2)):
             a, c = content[:, left], content[:, right]
             found.append(mix(a + mix(c + seed + np.uint64(left * PARTS + right)))[(a | c) != 0])
         if sparse:
-            found.append(mix(np.array([b], dtype=np.uint64)))
+            found.append(mix(hashes[:size - -(-percent * size // 100) + 2] + np.uint64(b)))
     return np.concatenate(found)
 
 
+def parity(hashes: np.ndarray) -> bytes:
+    """One bit for each residue of the hashes, set if an odd number of them has it; at least one bit a shingle."""
+    bits = 1 << max(6, len(hashes).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def least_differences(a: bytes, b: bytes) -> int:
+    """Two sets differ in at least as many shingles as their parities do in bits."""
+    short, long = sorted((a, b), key=len)
+    folded, size = int.from_bytes(long, "little"), 8 * len(long)
+    while size > 8 * len(short):
+        size //= 2
+        folded = folded >> size ^ folded & (1 << size) - 1
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> DataFrame:
     """Shingle sets of ``docs`` (id, text): ``id``, ``n``, and their signatures or their hashes.
 
     With ``percent``, also ``key_a`` and ``key_b``, equal for equal sets, and ``signatures``;
-    without it, ``hashes``.
+    without it, ``hashes`` and their ``parity``.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,6 +106,8 @@ def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> Data
                 names = ["id", "n"]
                 if percent is None:
                     lists = sets
+                    columns.append(pa.array([parity(s) for s in sets], pa.binary()))
+                    names.append("parity")
                 else:
                     lists = [signatures(s, percent) if len(s) else s for s in sets]
                     for name, seed in (("key_a", 1), ("key_b", 2)):
@@ -100,22 +120,29 @@ def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> Data
                 yield pa.RecordBatch.from_arrays(columns, [*names, "hashes" if percent is None else "signatures"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    rest = "hashes array<long>" if percent is None else "key_a long, key_b long, signatures array<long>"
+    rest = "parity binary, hashes array<long>" if percent is None else "key_a long, key_b long, signatures array<long>"
     return docs.select("id", "text").mapInArrow(build, f"id {kind}, n long, {rest}")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets reach the threshold, compared exactly."""
-    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ``pairs`` (a, b) whose sets reach the threshold: a bound from the parities first, then the sets themselves."""
+    def close(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            least = np.array([least_differences(x, y) for x, y in zip(frame["x"], frame["y"], strict=True)], dtype=np.int64)
+            yield frame.loc[(100 + percent) * least <= (100 - percent) * frame["n"].to_numpy(), ["a", "b"]]
+
+    def alike(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(frame["x"], frame["y"], strict=True)], dtype=np.int64)
             yield frame.loc[100 * both >= percent * (frame["n"].to_numpy() - both), ["a", "b"]]
 
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("hashes").alias("y"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInPandas(
-        keep, f"a {kind}, b {kind}")
+    for value, keep in (("parity", close), ("hashes", alike)):
+        left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(value).alias("x"))
+        right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(value).alias("y"))
+        pairs = stored(pairs.join(left, "a").join(right, "b").select(
+            "a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInPandas(keep, f"a {kind}, b {kind}"), "similar")
+    return pairs
 
 
 def _across(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -129,9 +156,12 @@ def _across(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
 
 def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components among classes that share a bucket (signature, id, n), or None without links."""
+    buckets = stored(buckets, "buckets")
     found = stored(buckets.select("id").distinct(), "candidates")
     if not found.head(1):
         return None
+    if found.count() <= BROADCAST_ROWS:
+        found = F.broadcast(found)
     sets = stored(shingle_sets(docs.join(found, "id", "left_semi"), size), "candidate-sets")
     components, pivots = None, PIVOTS
     while True:
@@ -142,7 +172,7 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
             "a", "b").distinct(), components), "candidate-pairs")
         # most members of a group link to its first pivot; only pairs that this leaves apart are compared after it
         for step in (pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), pairs):
-            links = stored(_linked(_across(step, components), sets, percent), "similar")
+            links = _linked(_across(step, components), sets, percent)
             if links.head(1):
                 if components is not None:
                     links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
@@ -175,7 +205,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
         F.explode("signatures").alias("signature"), "id", F.col("n").cast("int").alias("n"))
     ends = Window.partitionBy("signature").orderBy("id")
     shared = rows.withColumn("shared", F.lag("id").over(ends).isNotNull() | F.lead("id").over(ends).isNotNull())
-    buckets = stored(shared.filter("shared").select("signature", "id", "n"), "buckets")
+    shared = stored(shared.filter("shared").select("signature", "id", "n"), "shared-signatures")
+    buckets = shared.join(shared.groupBy("id").count().filter("count > 1"), "id", "left_semi").select("signature", "id", "n")
     components = _components_of(buckets, texts, shingle_words, percent)
     members = signed.select("id", *key).join(classes, key, "left")
     if components is None:

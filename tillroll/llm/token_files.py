@@ -10,6 +10,7 @@ its sections are decoded side by side from one lookup table.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillroll.llm.storage import stored, table
 
@@ -28,11 +29,24 @@ BLOCK_TOKENS = 1 << 19
 CACHED_WORDS = 1_000_000
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for; ``new`` lists them."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordTokenizer:
     """Token ids of texts, word by word, for tokenizers that never join text across a space.
 
-    Words repeat far more often than texts, so the ids of words seen before are kept, up to
-    ``CACHED_WORDS`` of them.
+    Words repeat far more often than texts, so each word is tokenized once and its ids are
+    kept, for up to ``CACHED_WORDS`` words. Words of Latin letters need no normalising but
+    lower case, so the tokenizer's model takes them directly.
     """
 
     def __init__(self, path: str):
@@ -40,39 +54,66 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        marks = {mark: self._ids([mark])[0].tobytes() for mark in ",."}
-        plain = list({word.rstrip(",.") if word[-1:] in marks and word[:-1].isalpha() else word for word in words} - self.known.keys())
-        letters = [word for word in plain if word.isalpha()]
-        others = [word for word in plain if not word.isalpha()]
-        for at in range(0, len(letters), 1000):
-            some = letters[at:at + 1000]
-            ids = self._ids([" ".join(some)])[0]
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some) and ends[-1] == len(ids):
-                self.known.update(zip(some, [piece.tobytes() for piece in np.split(ids, ends[:-1])], strict=True))
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        self.start, self.size = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.ids, self.used = np.zeros(1 << 20, dtype=ID), 0
+
+    def _add(self, numbers: list[int], sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the ``ids`` of the words ``numbers``, which have ``sizes`` ids each."""
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.r_[self.ids, np.zeros(len(self.ids) + len(ids), dtype=ID)]
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.size[numbers] = sizes
+        self.start[numbers] = self.used + np.cumsum(sizes) - sizes
+        self.used += len(ids)
+
+    def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        sizes = self.size[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.start[numbers] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def _learn(self) -> None:
+        """Tokenize the words numbered since the last call."""
+        numbers, new = self.numbers, self.numbers.new
+        plain, marked, others = [], [], []
+        for word in new:  # grows by the plain forms of its words
+            lower = word.lower()
+            stem = lower.rstrip(string.punctuation)
+            if not stem.isalpha() or max(stem) > "\u024f":
+                others.append(word)
+            elif stem == word:
+                plain.append(word)
             else:
-                others += some
-        self.known.update(zip(others, [ids.tobytes() for ids in self._ids(others)], strict=True))
-        for word in words - self.known.keys():
-            self.known[word] = self.known[word[:-1]] + marks[word[-1]]
+                marked.append((numbers[word], numbers[stem], numbers[lower[len(stem):]]))
+        for name in ("start", "size"):
+            setattr(self, name, np.pad(getattr(self, name), (0, len(numbers) - len(self.size if name == "size" else self.start))))
+        if plain:
+            ids = np.array(self.letters.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            self._add([numbers[word] for word in plain], np.diff(ends, prepend=0), ids)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self._add([numbers[word] for word in others], np.array([len(ids) for ids in found], dtype=np.int64),
+                  np.array([number for ids in found for number in ids], dtype=np.int64))
+        if marked:
+            whole, stems, marks = np.array(marked).T
+            self._add(whole, self.size[stems] + self.size[marks], self._ids_of(np.stack([stems, marks], axis=1).reshape(-1)))
+        new.clear()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            # after making room, words known before may be missing as well
-            self._learn(set().union(*split) if len(self.known) > CACHED_WORDS else new)
-        known = self.known
-        return [np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4") for words in split]
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
+        number = self.numbers.__getitem__
+        words = [np.array(list(map(number, text.replace("\n", " ").split(" ")))) for text in texts]
+        if self.numbers.new:
+            self._learn()
+        return [self._ids_of(numbers) for numbers in words]
 
 
 @lru_cache(maxsize=1)
