@@ -26,7 +26,7 @@ ID = "<u2"
 LONGEST = 20
 SECTION = 128
 BLOCK_TOKENS = 1 << 19
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
 
 class _Numbers(dict):
@@ -85,7 +85,7 @@ class WordTokenizer:
         for word in new:  # grows by the plain forms of its words
             lower = word.lower()
             stem = lower.rstrip(string.punctuation)
-            if not stem.isalpha() or max(stem) > "\u024f":
+            if not stem.isalpha() or not stem.isascii() and max(stem) > "\u024f":
                 others.append(word)
             elif stem == word:
                 plain.append(word)
@@ -109,8 +109,13 @@ class WordTokenizer:
         """The ids of each text, as the tokenizer gives them for the whole text."""
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
-        number = self.numbers.__getitem__
-        words = [np.array(list(map(number, text.replace("\n", " ").split(" ")))) for text in texts]
+        number, words = self.numbers.__getitem__, []
+        for text in texts:
+            # lower case first, unless that could make a special token or a letter that lower-cases by context
+            if not any(mark in text for mark in ("<|", "Σ", "İ")):
+                text = text.lower()
+            split = text.replace("\n", " ").split(" ")
+            words.append(np.fromiter(map(number, split), dtype=np.int64, count=len(split)))
         if self.numbers.new:
             self._learn()
         return [self._ids_of(numbers) for numbers in words]
