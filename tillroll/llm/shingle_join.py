@@ -27,6 +27,7 @@ from tillroll.llm.hashing import mix, shingles, slices, words
 from tillroll.llm.storage import stored, table
 
 PARTS = 3
+SKETCH = 4  # 64-bit integers
 BROADCAST_ROWS = 1_000_000
 PIVOTS = 8  # of a bucket in the first pass; eight times as many in each later one
 
@@ -75,9 +76,9 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def parity(hashes: np.ndarray) -> bytes:
-    """One bit for each residue of the hashes, set if an odd number of them has it; at least one bit a shingle."""
-    bits = 1 << max(6, len(hashes).bit_length())
+def parity(hashes: np.ndarray, bits: int | None = None) -> bytes:
+    """One bit for each residue of the hashes, set if an odd number of them has it; by default a bit a shingle or more."""
+    bits = bits or 1 << max(6, len(hashes).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -95,7 +96,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> Data
     """Shingle sets of ``docs`` (id, text): ``id``, ``n``, and their signatures or their hashes.
 
     With ``percent``, also ``key_a`` and ``key_b``, equal for equal sets, and ``signatures``;
-    without it, ``hashes`` and their ``parity``.
+    without it, ``hashes``, their ``parity``, and ``sketch``, a short parity of fixed size.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +108,9 @@ def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> Data
                 if percent is None:
                     lists = sets
                     columns.append(pa.array([parity(s) for s in sets], pa.binary()))
-                    names.append("parity")
+                    sketch = np.frombuffer(b"".join(parity(s, 64 * SKETCH) for s in sets), dtype=np.int64)
+                    columns.append(pa.ListArray.from_arrays(pa.array(range(0, len(sketch) + 1, SKETCH), pa.int32()), pa.array(sketch)))
+                    names += ["parity", "sketch"]
                 else:
                     lists = [signatures(s, percent) if len(s) else s for s in sets]
                     for name, seed in (("key_a", 1), ("key_b", 2)):
@@ -120,7 +123,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> Data
                 yield pa.RecordBatch.from_arrays(columns, [*names, "hashes" if percent is None else "signatures"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    rest = "parity binary, hashes array<long>" if percent is None else "key_a long, key_b long, signatures array<long>"
+    rest = "parity binary, sketch array<long>, hashes array<long>" if percent is None else "key_a long, key_b long, signatures array<long>"
     return docs.select("id", "text").mapInArrow(build, f"id {kind}, n long, {rest}")
 
 
@@ -163,11 +166,13 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
     sets = stored(shingle_sets(docs.join(found, "id", "left_semi"), size), "candidate-sets")
+    buckets = stored(buckets.join(sets.select("id", "sketch"), "id"), "buckets")
     components, pivots = None, PIVOTS
     while True:
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("signature").orderBy("id")))
-        first = ranked.filter(F.col("rank") <= pivots).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"))
-        close = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
+        first = ranked.filter(F.col("rank") <= pivots).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+        least = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("sketch_a", F.lit(k)))) for k in range(SKETCH))
+        close = (100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("n_a"))
         pairs = stored(_across(buckets.withColumnRenamed("id", "b").join(first, "signature").filter((F.col("a") < F.col("b")) & close).select(
             "a", "b").distinct(), components), "candidate-pairs")
         # most members of a group link to its first pivot; only pairs that this leaves apart are compared after it
@@ -184,7 +189,7 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
             rest = rest.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
                 "component", F.coalesce("component", "id"))
         apart = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        buckets = stored(rest.join(apart, "signature", "left_semi").select("signature", "id", "n"), "buckets")
+        buckets = stored(rest.join(apart, "signature", "left_semi").select("signature", "id", "n", "sketch"), "buckets")
         if not buckets.head(1):
             return components
         pivots *= 8
