@@ -10,9 +10,10 @@ from tillroll.operators import sales_feed
 from tillroll.plans import sales as S
 from tillroll.sources.tables import read_table
 
-ITEM = {"name": "Margherita Pizza", "category": "Pizza", "unit_price": 12.50, "quantity": 2, "subtotal": 25.00}
-SALE = {"transaction_id": "TXN-ABCD1234", "timestamp": "2026-03-20T19:30:00", "table": 5, "server": "Alice",
-        "items": [ITEM], "total": 42.50, "payment_method": "card"}
+# made-up sales of a made-up café
+ITEM = {"name": "Lentil soup", "category": "Starters", "unit_price": 6.2, "quantity": 3, "subtotal": 18.6}
+SALE = {"transaction_id": "CAFE-17", "timestamp": "2025-11-02T13:05:40", "table": 11, "server": "Noor",
+        "items": [ITEM], "total": 18.6, "payment_method": "cash"}
 
 
 def sale(**changes):
@@ -36,18 +37,18 @@ def run(spark, payloads, cursor=None):
 
 CASES = [
     ("base", sale(), None),
-    ("six decimals", sale(total=42.555555), None),
+    ("six decimals", sale(total=0.333333), None),
     ("missing id", sale(transaction_id=KeyError), "missing_id"),
     ("missing timestamp", sale(timestamp=KeyError), "missing_timestamp"),
     ("missing total", sale(total=KeyError), "missing_total"),
     ("missing items", sale(items=KeyError), "missing_items"),
     ("negative total", sale(total=-10), "bad_total"),
-    ("total as text", sale(total="42.50"), "bad_total"),
+    ("total as text", sale(total="18.60"), "bad_total"),
     ("total boolean", sale(total=True), "bad_total"),
     ("zero total", sale(total=0), None),
     ("bad timestamp", sale(timestamp="not-a-date"), "bad_timestamp"),
     ("empty items", sale(items=[]), "bad_items"),
-    ("items as text", sale(items="Flat White x2"), "bad_items"),
+    ("items as text", sale(items="soup, twice"), "bad_items"),
     ("negative price", sale(items=[dict(ITEM, unit_price=-5)]), "no_valid_item"),
     ("zero quantity", sale(items=[dict(ITEM, quantity=0)]), "no_valid_item"),
     ("negative quantity", sale(items=[dict(ITEM, quantity=-1)]), "no_valid_item"),
@@ -55,7 +56,7 @@ CASES = [
     ("quantity 2.0", sale(items=[dict(ITEM, quantity=2.0)]), "no_valid_item"),
     ("quantity as text", sale(items=[dict(ITEM, quantity="2")]), "no_valid_item"),
     ("null price", sale(items=[dict(ITEM, unit_price=None)]), "no_valid_item"),
-    ("not json", '{"transaction_id": "TXN-1", "total": NaN}', "not_json"),
+    ("not json", '{"transaction_id": "CAFE-1", "total": NaN}', "not_json"),
     ("repeated key", '{"transaction_id": "a", "transaction_id": "b"}', "not_json"),
     ("cut text", sale()[:40], "not_json"),
     ("array payload", "[1, 2]", "not_json"),
@@ -69,20 +70,20 @@ def test_reasons(spark, name, payload, reason):
 
 def test_normalisation(spark):
     rows = run(spark, [
-        sale(total=42.555555, payment_method=" CARD ", server="  Alice  ", transaction_id="  TXN-X  "),
+        sale(total=7.125001, payment_method=" Voucher ", server="\tNoor ", transaction_id=" CAFE-18 "),
         sale(server="", payment_method="", table="7"),
         sale(server=KeyError, payment_method=KeyError, table=KeyError),
-        sale(timestamp="2026-03-20T19:30:00+02:00"),
-        sale(timestamp="2026-03-20"),
+        sale(timestamp="2025-11-02T01:15:00+03:00"),
+        sale(timestamp="2025-11-02"),
     ])
     first = rows[0]
-    assert first["total"] == Decimal("42.56")
-    assert first["payment_method"] == "card" and first["server"] == "Alice"
-    assert first["transaction_id"] == "TXN-X"
+    assert first["total"] == Decimal("7.13")
+    assert first["payment_method"] == "voucher" and first["server"] == "Noor"
+    assert first["transaction_id"] == "CAFE-18"
     assert rows[1]["server"] is None and rows[1]["payment_method"] is None and rows[1]["table_number"] is None
     assert rows[2]["server"] is None and rows[2]["reason"] is None
-    assert str(rows[3]["timestamp"]) == "2026-03-20 17:30:00"
-    assert str(rows[4]["timestamp"]) == "2026-03-20 00:00:00"
+    assert str(rows[3]["timestamp"]) == "2025-11-01 22:15:00"
+    assert str(rows[4]["timestamp"]) == "2025-11-02 00:00:00"
 
 
 def test_item_filtering(spark):
@@ -94,18 +95,20 @@ def test_item_filtering(spark):
     assert row["items"][2]["quantity"] == 3
 
 
-@pytest.mark.parametrize("cursor,times,kept", [
-    (None, ["10:00", "11:00"], 2),
-    ("2026-03-24 10:30:00", ["09:00", "10:30", "11:00"], 1),
-    ("2026-03-24 08:30:00", ["09:00", "10:00", "12:00"], 3),
-    ("2026-03-24 17:00:00", ["09:00", "12:00"], 0),
-    ("2026-03-24 10:00:00", [], 0),
-    ("2026-03-24 11:00:00", ["09:00", "10:00", "12:00", "13:00"], 2),
-])
-def test_cursor(spark, cursor, times, kept):
-    payloads = [sale(timestamp=f"2026-03-24T{t}:00", total=25.00, transaction_id=f"T{i}")
-                for i, t in enumerate(times)]
-    assert len(run(spark, payloads, cursor)) == kept
+def test_cursor_keeps_later_and_undated_sales(spark):
+    times = ["2025-11-02T13:05:40", "2025-11-02T13:05:41", "2025-11-02T13:05:40.5", "2025-11-02T13:05:40-05:00", "soon", "2025-11-03"]
+    payloads = [sale(timestamp=time, transaction_id=f"CAFE-{k}") for k, time in enumerate(times)]
+    kept = lambda cursor: [row["feed_row"] for row in run(spark, payloads, cursor)]
+    assert kept(None) == [0, 1, 2, 3, 4, 5]
+    assert kept("2025-11-02 13:05:40") == [1, 2, 4, 5]  # an offset is dropped, not converted
+    assert kept("2025-12-01 00:00:00") == [4]
+
+
+def test_prices_round_once_and_large_numbers_are_set_aside(spark):
+    rows = run(spark, [sale(items=[dict(ITEM, unit_price=2.6749999)]), sale(items=[dict(ITEM, quantity=3_000_000_000)]),
+                       sale(items=[dict(ITEM, unit_price=1e30)])])
+    assert rows[0]["items"][0]["unit_price"] == Decimal("2.67")
+    assert [row["reason"] for row in rows] == [None, "no_valid_item", "no_valid_item"]
 
 
 def test_first_valid_arrival_wins(spark):

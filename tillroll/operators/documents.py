@@ -165,7 +165,7 @@ def extract_documents(docs: DataFrame, reader: Callable[[bytes, str], str], atte
                         reply, error = reader(bytes(content), media), None
                         break
                     except Exception as exc:
-                        error = str(exc)[:200]
+                        error = str(exc)
                         if not any(m in error for m in marks) or tries == attempts:
                             break
                         time.sleep(waits[min(tries - 1, len(waits) - 1)] if waits else 0)

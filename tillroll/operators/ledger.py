@@ -6,32 +6,32 @@ the running sum S_k = b_0 + c_1 + ... + c_k this has the closed form
     b_k = S_k - min(0, min_(j<=k) S_j)
 
 (Lindley's recursion), so it needs only a running sum and a running minimum, both of
-which are prefix scans that split into chunks. Events are range-partitioned on
-(key, order) so one hot key is spread over many tasks; each chunk computes local
-prefixes, a small per-chunk summary carries each chunk's offset and minimum to the
+which are prefix scans that split into chunks. The caller cuts the events of a key into
+chunks by their own values, such as the day, so one hot key is spread over many tasks
+and a repeated read cuts them the same way. Each chunk computes local prefixes, a small per-chunk summary carries each chunk's offset and minimum to the
 chunks after it, and a join adds them back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BALANCE = "decimal(38,3)"
 
 
 def floored_balances(events: DataFrame, openings: DataFrame, key: str, order: list[str], change: str,
-                     chunks: int | None = None) -> DataFrame:
+                     chunk: Column) -> DataFrame:
     """Balance after every event, per ``key``, in ``order``, floored at zero.
 
     ``events`` has ``key``, the ``order`` columns (a total order within a key) and a
-    signed ``change``. ``openings`` has ``key`` and ``opening`` (>= 0); keys without an
+    signed ``change``. ``chunk`` is computed from an event, is never null and never falls
+    as the order advances. ``openings`` has ``key`` and ``opening`` (>= 0); keys without an
     opening start at 0. Returns the events with ``balance`` added.
     """
-    n = chunks or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = events.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id())
+    cut = events.withColumn("_chunk", chunk)
     local = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = ranged.withColumn("_p", F.sum(change).over(local)).withColumn("_pm", F.min("_p").over(local))
+    scanned = cut.withColumn("_p", F.sum(change).over(local)).withColumn("_pm", F.min("_p").over(local))
 
     summary = scanned.groupBy(key, "_chunk").agg(F.sum(change).alias("_t"), F.min("_p").alias("_l"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -52,6 +52,11 @@ def floored_balances(events: DataFrame, openings: DataFrame, key: str, order: li
     )
 
 
+def day_of(time: str) -> Column:
+    """Chunks of one day; events without a time come first and share the earliest day."""
+    return F.coalesce(F.to_date(time), F.lit("0001-01-01").cast("date"))
+
+
 def final_balances(balances: DataFrame, openings: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Per key: the balance after its last event (or the opening) and the number of events."""
     last = balances.groupBy(key).agg(

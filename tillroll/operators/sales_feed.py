@@ -17,29 +17,14 @@ from tillroll.functions.text import blank_to_null, strip
 
 # The sale record as sent. Types are checked against the JSON itself, because a
 # quantity of 2.0 or "2" must fail where 2 passes.
-SALE_ITEM_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("unit_price", T.DecimalType(18, 2)),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("subtotal", T.DecimalType(18, 2)),
-])
-SALE_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("table", T.IntegerType()),
-    T.StructField("server", T.StringType()),
-    T.StructField("items", T.ArrayType(SALE_ITEM_SCHEMA)),
-    T.StructField("total", T.DecimalType(18, 2)),
-    T.StructField("payment_method", T.StringType()),
-])
-
 # Rejection reasons, in the order they are tested.
 REASONS = (
     "not_json", "missing_id", "missing_timestamp", "missing_total", "missing_items",
     "bad_total", "bad_timestamp", "bad_items", "no_valid_item",
 )
 
+MAX_QUANTITY = 2**31 - 1
+
 STORED_SALE_COLUMNS = ["transaction_id", "timestamp", "table_number", "server", "total", "payment_method"]
 
 
@@ -60,7 +45,8 @@ def _item(x: Column, i: Column) -> Column:
         jsonv.as_string(x, "$.category").alias("category"),
         price.isNull().alias("price_absent"),
         jsonv.json_type(price).alias("price_type"),
-        F.try_variant_get(price, "$", "decimal(38,6)").alias("price_value"),
+        F.try_variant_get(price, "$", "double").alias("price_number"),
+        F.try_variant_get(price, "$", "decimal(18,2)").alias("price_value"),
         jsonv.json_type(qty).alias("qty_type"),
         F.try_variant_get(qty, "$", "long").alias("qty_value"),
         jsonv.json_type(sub).alias("sub_type"),
@@ -73,8 +59,8 @@ def _is_number_type(t: Column) -> Column:
 
 
 def _valid_item(it: Column) -> Column:
-    price_ok = it["price_absent"] | (_is_number_type(it["price_type"]) & (it["price_value"] >= 0))
-    qty_ok = it["qty_type"].isin(*jsonv.INTEGER_TYPES) & (it["qty_value"] > 0)
+    price_ok = it["price_absent"] | (_is_number_type(it["price_type"]) & (it["price_number"] >= 0) & it["price_value"].isNotNull())
+    qty_ok = it["qty_type"].isin(*jsonv.INTEGER_TYPES) & it["qty_value"].between(1, MAX_QUANTITY)
     return F.coalesce(price_ok & qty_ok, F.lit(False))
 
 
@@ -83,7 +69,7 @@ def _clean_item(it: Column) -> Column:
         it["item_index"].alias("item_index"),
         it["item_name"].alias("item_name"),
         it["category"].alias("category"),
-        F.when(_is_number_type(it["price_type"]), it["price_value"].cast("decimal(18,2)")).alias("unit_price"),
+        F.when(_is_number_type(it["price_type"]), it["price_value"]).alias("unit_price"),
         it["qty_value"].cast("int").alias("quantity"),
         F.when(_is_number_type(it["sub_type"]), it["sub_value"]).alias("subtotal"),
     )
@@ -94,7 +80,8 @@ def validate_sales(parsed: DataFrame) -> DataFrame:
 
     Required: transaction_id, timestamp, total and items present; total a JSON number
     >= 0; timestamp ISO; items a non-empty list with at least one item whose price is
-    a number >= 0 (or absent) and whose quantity is an integer > 0. Id and server are
+    a number >= 0 (or absent) and whose quantity is an integer > 0, both within the range
+    that is stored. Id and server are
     stripped, the method stripped and lower-cased, blanks become null, the total is
     rounded half up to cents and an offset timestamp is converted to UTC.
 
@@ -161,16 +148,18 @@ def cursor_filter(parsed: DataFrame, cursor) -> DataFrame:
     return parsed.withColumn("kept", F.coalesce(local > cut, F.lit(True)))
 
 
-def winning_sales(validated: DataFrame) -> DataFrame:
+def winning_sales(validated: DataFrame, with_items: bool = True) -> DataFrame:
     """One row per stripped transaction id: the valid sale with the lowest feed_row.
 
+    Callers that need only sale headers leave out the items, which are most of a row.
+
     The validity test sits inside the aggregate (``min_by`` skips null orderings)
     rather than in a filter, which the optimizer would push below the projection and
     so parse every payload twice. ``min_by`` is partially aggregated per map
     partition, so an id reused by thousands of unrelated sales still ships one row per
     partition to its reducer.
     """
-    keep = ["feed_row", "fetch_id", "fetched_at"] + STORED_SALE_COLUMNS[1:] + ["items"]
+    keep = ["feed_row", "fetch_id", "fetched_at"] + STORED_SALE_COLUMNS[1:] + ["items"] * with_items
     order = F.when(F.col("reason").isNull(), F.col("feed_row"))
     best = F.min_by(F.struct(*keep), order).alias("s")
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import blank_to_null, strip, title_case
-from tillroll.operators.ledger import BALANCE, final_balances, floored_balances
+from tillroll.operators.ledger import BALANCE, day_of, final_balances, floored_balances
 
 # Raw unit spellings (Greek and English, lower-case) and the unit each one means.
 UNIT_SPELLINGS = {
@@ -84,7 +84,7 @@ def adjust_stock(items: DataFrame, adjustments: DataFrame) -> tuple[DataFrame, D
     events = moves.select("item_id", "created_at", "adj_id", signed.alias("change"))
     openings = items.select("item_id", F.col("quantity").alias("opening"))
     order = ["created_at", "adj_id"]
-    bal = floored_balances(events, openings, "item_id", order, "change")
+    bal = floored_balances(events, openings, "item_id", order, "change", day_of("created_at"))
     return final_balances(bal, openings, "item_id", order), moves
 
 
@@ -175,7 +175,7 @@ def stock_ledger(items: DataFrame, lines: DataFrame, deliveries: DataFrame, sold
     )
     events = deliv.unionByName(tracked_sales).unionByName(adj)
     openings = stock.select("_key", "opening")
-    bal = floored_balances(events, openings, "_key", order, "change")
+    bal = floored_balances(events, openings, "_key", order, "change", day_of("at"))
     names = stock.select("_key", "name").unionByName(
         receivable_lines(lines).groupBy("_key").agg(
             F.min_by(title_case(strip(F.col("description"))), F.col("line_id")).alias("name"))

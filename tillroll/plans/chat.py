@@ -141,12 +141,11 @@ def chat_invoice_intake(spark: SparkSession, root: str) -> DataFrame:
     lines = run.lines.join(deliveries.select("reply_id", "invoice_index"), ["reply_id", "invoice_index"],
                            "left_semi")
     stock_lines = lines.select(
-        (F.col("reply_id") * 1000 + F.col("invoice_index")).alias("delivery_id"),
-        (F.col("reply_id") * 1000000 + F.col("invoice_index") * 1000 + F.col("line_index")).alias("line_id"),
+        F.struct("reply_id", "invoice_index").alias("delivery_id"),
+        F.struct("reply_id", "invoice_index", "line_index").alias("line_id"),
         "description", "quantity", "unit")
     _, moves = St.receive_stock(read_table(spark, root, "stock_items"), stock_lines)
-    received = moves.groupBy((F.col("delivery_id") / 1000).cast("bigint").alias("reply_id"),
-                             (F.col("delivery_id") % 1000).cast("int").alias("invoice_index")).agg(
+    received = moves.groupBy("delivery_id.reply_id", "delivery_id.invoice_index").agg(
         F.count(F.lit(1)).alias("stock_lines"))
     posted = deliveries.select(
         F.lit("delivery").alias("kind"), "reply_id", "invoice_index", "supplier_name", "description",

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators import sales_feed
 from tillroll.operators import stock as St
-from tillroll.operators.ledger import final_balances, floored_balances
+from tillroll.operators.ledger import day_of, final_balances, floored_balances
 from tillroll.session import store_root
 from tillroll.sources.tables import read_table, spread
 
@@ -45,15 +45,19 @@ def _write(df: DataFrame, path: str, *partitions: str) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def read_cursor(spark: SparkSession, store: str):
-    """The stored cursor (latest run that moved it), or None."""
+def read_cursor(spark: SparkSession, store: str, run: str | None = None):
+    """The stored cursor (latest run that moved it), or None; ``run`` leaves out what that run wrote itself."""
     cur = _read_or_none(spark, f"{store}/cursor_state")
     if cur is None:
         return None
+    if run is not None:
+        cur = cur.where(F.col("run") != run)
     row = cur.agg(F.max("last_seen")).first()
     return row[0] if row else None
 
@@ -69,7 +73,7 @@ def ingest_batch(spark: SparkSession, feed: DataFrame, store: str, run_at=DEFAUL
     run = run_id or _run_id(run_at)
     at = F.lit(run_at).cast("timestamp_ntz")
     if cursor == "stored":
-        cursor = read_cursor(spark, store)
+        cursor = read_cursor(spark, store, run)
     parsed = sales_feed.cursor_filter(sales_feed.parse_feed(feed), cursor)
     kept = parsed.where("kept")
     validated = sales_feed.validate_sales(kept).select(*STAGED_COLUMNS)
@@ -129,7 +133,8 @@ def _deduct_stock(spark: SparkSession, store: str, run: str, stock_items: DataFr
                           (-F.col("quantity")).cast("decimal(18,3)").alias("change"))
     openings = base.select("item_id", F.col("quantity").alias("opening"))
     order = ["timestamp", "transaction_id", "item_index"]
-    final = final_balances(floored_balances(events, openings, "item_id", order, "change"), openings, "item_id", order)
+    balances = floored_balances(events, openings, "item_id", order, "change", day_of("timestamp"))
+    final = final_balances(balances, openings, "item_id", order)
     nxt = base.drop("quantity").join(final.select("item_id", "quantity"), "item_id").select(
         "item_id", "name", "unit", F.col("quantity").cast("decimal(18,3)").alias("quantity"), "reorder_threshold",
         "updated_at")

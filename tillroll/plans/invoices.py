@@ -98,8 +98,8 @@ def bulk_invoice_intake(spark: SparkSession, root: str) -> DataFrame:
     posted = Inv.post_deliveries(run.flagged)
     lines = run.lines.join(posted.select("reply_id", "invoice_index"), ["reply_id", "invoice_index"], "left_semi")
     delivery_lines = lines.select(
-        (F.col("reply_id") * 1000 + F.col("invoice_index")).alias("delivery_id"),
-        (F.col("reply_id") * 1000000 + F.col("invoice_index") * 1000 + F.col("line_index")).alias("line_id"),
+        F.struct("reply_id", "invoice_index").alias("delivery_id"),
+        F.struct("reply_id", "invoice_index", "line_index").alias("line_id"),
         "description", "quantity", "unit")
     received, _ = St.receive_stock(read_table(spark, root, "stock_items"), delivery_lines)
     return received.drop("_key")

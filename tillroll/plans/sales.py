@@ -26,7 +26,8 @@ class SalesData:
 
     @property
     def sales(self) -> DataFrame:
-        return R.with_calendar(sales_feed.stored_sales(self.winners, DEFAULT_RUN_AT))
+        return R.with_calendar(sales_feed.stored_sales(
+            sales_feed.winning_sales(self.validated, with_items=False), DEFAULT_RUN_AT))
 
     @property
     def items(self) -> DataFrame:

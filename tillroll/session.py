@@ -29,7 +29,7 @@ def build_session(app: str = "tillroll", master: str | None = None, conf: dict |
 
 
 def _shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, else the SQL warehouse folder."""
+    """The cluster's shared checkpoint folder, else the SQL warehouse folder, which must then be shared too."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -50,13 +50,3 @@ def store_root(spark: SparkSession, purpose: str) -> str:
     never overwrite each other.
     """
     return f"{_shared_dir(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder once."""
-    try:
-        if spark.sparkContext.getCheckpointDir():
-            return
-    except Exception:
-        return
-    spark.sparkContext.setCheckpointDir(f"{_shared_dir(spark)}/tillroll/checkpoints")

@@ -96,13 +96,11 @@ class Tables:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Deal the rows over as many tasks as the setting ``tillroll.scan.partitions`` says, if it is set.
 
-    A landed file with a single row group is read by one task; its rows are then
-    spread so the CPU-heavy parsing that follows runs on every core. A large table
-    already has far more splits than cores and is left as it is.
+    A landed file with a single row group is read by one task, which then does all the
+    parsing that follows. Sessions that read such files set the number of tasks; tables
+    of many files need no setting and are parsed where they are read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get("tillroll.scan.partitions", None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -10,7 +10,7 @@ the dates a batch touched, so a late sale updates its own day.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,7 @@ from tillroll.sources.tables import SCHEMAS, read_table
 def feed_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(SCHEMAS["pos_feed"]).option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "pos_feed*.parquet")
-        .parquet(root.rstrip("/"))
+        .parquet(f"{root.rstrip('/')}/pos_feed*.parquet")
     )
 
 
@@ -45,7 +44,7 @@ def run_stream(spark: SparkSession, root: str, store: str, live_totals: bool = F
     stock = read_table(spark, root, "stock_items")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = ingest_batch(spark, batch, store, run_at=datetime.now().replace(microsecond=0), cursor=None,
+        stored = ingest_batch(spark, batch, store, run_at=datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None), cursor=None,
                               stock_items=stock, run_id=f"batch-{batch_id:010d}")
         if live_totals:
             refresh_totals(spark, store, stored.select(F.to_date("timestamp").alias("date")))
