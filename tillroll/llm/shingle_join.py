@@ -92,39 +92,33 @@ def least_differences(a: bytes, b: bytes) -> int:
     return (folded ^ int.from_bytes(short, "little")).bit_count()
 
 
-def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> DataFrame:
-    """Shingle sets of ``docs`` (id, text): ``id``, ``n``, and their signatures or their hashes.
+def shingle_sets(docs: DataFrame, size: int, columns: dict[str, str], percent: int = 100) -> DataFrame:
+    """``id``, ``n`` and the asked for ``columns`` (name to type) of the shingle sets of ``docs`` (id, text).
 
-    With ``percent``, also ``key_a`` and ``key_b``, equal for equal sets, and ``signatures``;
-    without it, ``hashes``, their ``parity``, and ``sketch``, a short parity of fixed size.
+    ``keys`` are two integers, equal for equal sets; ``signatures`` are those for ``percent``;
+    ``hashes`` are the shingles, ``parity`` their parity and ``sketch`` a short one of fixed size.
     """
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    build = {
+        "keys": lambda s: [int(mix(s + np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for seed in (1, 2)],
+        "signatures": lambda s: (signatures(s, percent) if len(s) else s).view(np.int64),
+        "hashes": lambda s: s.view(np.int64),
+        "parity": parity,
+        "sketch": lambda s: np.frombuffer(parity(s, 64 * SKETCH), dtype=np.int64),
+    }
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, content, bounds in slices(batch.column("text")):
                 hashes, _, first = words(content, bounds)
                 sets = shingles(hashes, first, size)
-                columns = [batch.column("id").slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64())]
-                names = ["id", "n"]
-                if percent is None:
-                    lists = sets
-                    columns.append(pa.array([parity(s) for s in sets], pa.binary()))
-                    sketch = np.frombuffer(b"".join(parity(s, 64 * SKETCH) for s in sets), dtype=np.int64)
-                    columns.append(pa.ListArray.from_arrays(pa.array(range(0, len(sketch) + 1, SKETCH), pa.int32()), pa.array(sketch)))
-                    names += ["parity", "sketch"]
-                else:
-                    lists = [signatures(s, percent) if len(s) else s for s in sets]
-                    for name, seed in (("key_a", 1), ("key_b", 2)):
-                        keys = [int(mix(s + np.uint64(seed)).sum(dtype=np.uint64)) for s in sets]
-                        columns.append(pa.array(np.array(keys, dtype=np.uint64).view(np.int64)))
-                        names.append(name)
-                ends = np.r_[0, np.cumsum([len(x) for x in lists])].astype(np.int32)
-                values = np.concatenate(lists).view(np.int64)
-                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
-                yield pa.RecordBatch.from_arrays(columns, [*names, "hashes" if percent is None else "signatures"])
+                values = [pa.array([build[name](s) for s in sets], pa.binary() if kind == "binary" else pa.list_(pa.int64()))
+                          for name, kind in columns.items()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *values], ["id", "n", *columns])
 
     kind = docs.schema["id"].dataType.simpleString()
-    rest = "parity binary, sketch array<long>, hashes array<long>" if percent is None else "key_a long, key_b long, signatures array<long>"
-    return docs.select("id", "text").mapInArrow(build, f"id {kind}, n long, {rest}")
+    return docs.select("id", "text").mapInArrow(
+        describe, ", ".join([f"id {kind}", "n long", *[f"{name} {kind}" for name, kind in columns.items()]]))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,16 +151,20 @@ def _across(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
     return joined.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """A written table of ids, sent to every task if it has few enough rows."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Components among classes that share a bucket (signature, id, n), or None without links."""
+    """Components among classes that share a bucket (signature, id), or None without links."""
     buckets = stored(buckets, "buckets")
     found = stored(buckets.select("id").distinct(), "candidates")
     if not found.head(1):
         return None
-    if found.count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
-    sets = stored(shingle_sets(docs.join(found, "id", "left_semi"), size), "candidate-sets")
-    buckets = stored(buckets.join(sets.select("id", "sketch"), "id"), "buckets")
+    sets = stored(shingle_sets(docs.join(_small(found), "id", "left_semi"), size, {
+        "parity": "binary", "sketch": "array<long>", "hashes": "array<long>"}), "candidate-sets")
+    buckets = stored(buckets.join(sets.select("id", "n", "sketch"), "id"), "buckets")
     components, pivots = None, PIVOTS
     while True:
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("signature").orderBy("id")))
@@ -203,17 +201,19 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     ``id_col`` must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = stored(shingle_sets(texts, shingle_words, percent), "signatures")
+    keyed = stored(shingle_sets(texts, shingle_words, {"keys": "array<long>"}), "set-keys").select(
+        "id", "n", F.col("keys")[0].alias("key_a"), F.col("keys")[1].alias("key_b"))
     key = ["n", "key_a", "key_b"]
-    classes = stored(signed.filter("n > 0").groupBy(*key).agg(F.min("id").alias("class")), "set-classes")
-    rows = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select(
-        F.explode("signatures").alias("signature"), "id", F.col("n").cast("int").alias("n"))
+    classes = stored(keyed.filter("n > 0").groupBy(*key).agg(F.min("id").alias("class")), "set-classes")
+    copies = stored(keyed.join(classes, key).filter("id != class").select("id"), "set-copies")
+    signed = shingle_sets(texts.join(_small(copies), "id", "left_anti"), shingle_words, {"signatures": "array<long>"}, percent)
     ends = Window.partitionBy("signature").orderBy("id")
-    shared = rows.withColumn("shared", F.lag("id").over(ends).isNotNull() | F.lead("id").over(ends).isNotNull())
-    shared = stored(shared.filter("shared").select("signature", "id", "n"), "shared-signatures")
-    buckets = shared.join(shared.groupBy("id").count().filter("count > 1"), "id", "left_semi").select("signature", "id", "n")
+    rows = signed.select(F.explode("signatures").alias("signature"), "id").withColumn(
+        "shared", F.lag("id").over(ends).isNotNull() | F.lead("id").over(ends).isNotNull())
+    shared = stored(rows.filter("shared").select("signature", "id"), "shared-signatures")
+    buckets = shared.join(shared.groupBy("id").count().filter("count > 1"), "id", "left_semi").select("signature", "id")
     components = _components_of(buckets, texts, shingle_words, percent)
-    members = signed.select("id", *key).join(classes, key, "left")
+    members = keyed.join(classes, key, "left")
     if components is None:
         component = F.col("class")
     else:
