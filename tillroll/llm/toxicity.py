@@ -95,7 +95,7 @@ def describe(docs: DataFrame, lexicon: np.ndarray, id_col: str = "doc_id", text_
             for row, content, bounds in slices(batch.column("text")):
                 hashes, starts, first = _tokens(content, bounds)
                 per_text = lambda flags, at: np.diff(np.r_[0, np.cumsum(flags)][at]).astype(float)
-                offensive = _within(_forms(content, hashes, starts).reshape(-1), lexicon).reshape(-1, len(hashes)).any(axis=0)
+                offensive = _within(_forms(content, hashes, starts).reshape(-1), lexicon).reshape(1 + len(STEMS), -1).any(axis=0)
                 said_to = np.r_[0, np.cumsum(_within(hashes, pronouns))]
                 place = np.arange(len(hashes))
                 text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
