@@ -99,35 +99,50 @@ def routing_summary(routed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documents"), F.count_if("recovered").alias("recovered"))
 
 
+def _name_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Names files that come sorted by ``place``, ``shared`` and ``doc_id``; keeps only one group's state."""
+    group, taken, following = None, set(), {}
+    for batch in batches:
+        names = []
+        for place, shared, name, stem, ext in zip(*(batch[c] for c in ("place", "shared", "file_name", "stem", "ext")), strict=True):
+            if (place, shared) != group:
+                group, taken, following = (place, shared), set(), {}
+            free = name
+            if name in taken:
+                n = following.get(name, 1)
+                while (free := f"{stem}_{n}{ext}") in taken:
+                    n += 1
+                following[name] = n + 1
+            taken.add(free)
+            names.append(free)
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "final_name": names})
+
+
 def unique_names(filed: DataFrame) -> DataFrame:
     """``final_name``: the file name, or ``stem_N.ext`` with the smallest free N, per (route, folder).
 
-    Names can only collide within a family sharing a folder, extension and stem once
-    trailing ``_N`` parts are removed, so the doc_id-ordered fold runs per family.
+    Files are named in doc_id order. Numbers are only ever added to a name that occurs
+    twice, so a file can lose its name only if that name, or the name without some of its
+    trailing ``_N``, is repeated in the folder. All other files keep theirs without being
+    compared; the rest are grouped by that repeated name and named in one sorted pass.
     """
-    stem = F.regexp_extract("file_name", r"^(.*?)(\.[^.]*)?$", 1)
-    ext = F.regexp_extract("file_name", r"^(.*?)(\.[^.]*)?$", 2)
-    root = F.regexp_replace(stem, r"(_\d+)+$", "")
-    fam = filed.select("doc_id", "route", "folder", "file_name", stem.alias("stem"), ext.alias("ext"),
-                       root.alias("_root"))
-    grouped = fam.groupBy("route", "folder", "_root", "ext").agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "file_name", "stem"))).alias("docs"))
-    init = F.struct(F.array().cast("array<string>").alias("taken"),
-                    F.array().cast("array<struct<doc_id:bigint,final_name:string>>").alias("out"))
-
-    def step(acc: Column, x: Column) -> Column:
-        taken = acc["taken"]
-
-        def candidate(k: Column) -> Column:
-            return F.concat(x["stem"], F.lit("_"), k.cast("string"), F.col("ext"))
-
-        free = F.filter(F.sequence(F.lit(1), F.size(taken) + 1), lambda k: ~F.array_contains(taken, candidate(k)))
-        name = F.when(~F.array_contains(taken, x["file_name"]), x["file_name"]).otherwise(
-            candidate(F.element_at(free, 1)))
-        return F.struct(F.concat(taken, F.array(name)).alias("taken"), F.concat(acc["out"], F.array(F.struct(
-            x["doc_id"].alias("doc_id"), name.alias("final_name")))).alias("out"))
-
-    return grouped.select("route", "folder", F.inline(F.aggregate("docs", init, step)["out"]))
+    parts = r"(?s)^(.*?)((?:_[1-9][0-9]*)*)$"
+    place = F.to_json(F.struct("route", "folder"))
+    stem, ext = (F.regexp_extract("file_name", r"(?s)^(.*?)(\.[^.]*)?$", k) for k in (1, 2))
+    files = filed.select("doc_id", "route", "folder", "file_name", place.alias("place"), stem.alias("stem"), ext.alias("ext"))
+    numbers = F.split(F.regexp_extract("stem", parts, 2), "_")
+    shorter = F.transform(F.sequence(F.lit(1), F.size(numbers)), lambda k: F.concat(
+        F.regexp_extract("stem", parts, 1), F.array_join(F.slice(numbers, 1, k), "_"), "ext"))
+    repeated = files.groupBy("place", F.col("file_name").alias("shared")).count().filter("count > 1").drop("count")
+    contested = (
+        files.select("doc_id", "place", "file_name", "stem", "ext", F.posexplode(shorter).alias("depth", "shared"))
+        .join(repeated, ["place", "shared"])
+        .groupBy("doc_id", "place", "file_name", "stem", "ext").agg(F.min_by("shared", "depth").alias("shared"))
+    )
+    renamed = contested.repartition("place", "shared").sortWithinPartitions("place", "shared", "doc_id").mapInPandas(
+        _name_files, "doc_id bigint, final_name string")
+    return files.join(renamed, "doc_id", "left").select(
+        "doc_id", "route", "folder", F.coalesce("final_name", "file_name").alias("final_name"))
 
 
 READ_RESULT = T.StructType([

@@ -133,16 +133,21 @@ CURRENCY_MARKS = "€$£"
 
 
 def clean_amount(text: Column) -> Column:
-    """Read an amount such as ``€1,250.00``, ``44,00`` or ``58.03 €`` as decimal(18,2).
+    """Read an amount such as ``€1,250.00``, ``1.250,00``, ``44,00`` or ``EUR 11.00`` as decimal(18,2).
 
-    With both separators the comma groups thousands; a lone comma followed by one or
-    two digits is the decimal point; other commas group thousands.
+    A three-letter currency code before or after the number is dropped. With both
+    separators the later one is the decimal point; a lone comma followed by one or two
+    digits is too. Other commas, and dots that repeat, group thousands.
     """
     s = F.regexp_replace(F.translate(text, CURRENCY_MARKS, ""), r"(?U)\s", "")
-    both = s.contains(",") & s.contains(".")
-    decimal_comma = ~s.contains(".") & s.rlike(r"^-?\d+,\d{1,2}$")
-    plain = F.when(both, F.regexp_replace(s, ",", "")).when(decimal_comma, F.regexp_replace(s, ",", ".")) \
-        .otherwise(F.regexp_replace(s, ",", ""))
+    s = F.regexp_replace(s, r"^[A-Za-z]{3}(?=[-0-9])|(?<=[0-9])[A-Za-z]{3}$", "")
+    decimal_comma = s.rlike(r"^-?(\d+,\d{1,2}|\d{1,3}(\.\d{3})+,\d+)$")
+    grouping_dots = s.rlike(r"^-?\d{1,3}(\.\d{3}){2,}$")
+    plain = (
+        F.when(decimal_comma, F.translate(F.translate(s, ".", ""), ",", "."))
+        .when(grouping_dots, F.translate(s, ".", ""))
+        .otherwise(F.translate(s, ",", ""))
+    )
     return plain.try_cast("decimal(18,2)")
 
 
@@ -173,49 +178,53 @@ def day_first_date(text: Column) -> Column:
     )
 
 
-def clean_lines(invoices: DataFrame) -> DataFrame:
-    """One row per kept line: plain quantity, unit, price and subtotal.
+def _read_line(it: Column, i: Column) -> Column:
+    quantity, unit = clean_quantity(jsonv.as_text(it, "$.quantity"))
+    return F.struct(
+        i.alias("line_index"),
+        strip(jsonv.as_text(it, "$.description")).alias("description"),
+        quantity.alias("quantity"),
+        F.coalesce(F.nullif(jsonv.as_text(it, "$.unit"), F.lit("")), unit).alias("unit"),
+        clean_amount(jsonv.as_text(it, "$.unit_price")).alias("unit_price"),
+        clean_amount(jsonv.as_text(it, "$.subtotal")).alias("subtotal"),
+    )
+
+
+def _complete_line(line: Column) -> Column:
+    derived = F.try_divide(line["subtotal"], F.nullif(line["quantity"], F.lit(0))).cast("decimal(18,2)")
+    return line.withField("unit", normalize_unit(line["unit"])).withField(
+        "unit_price", F.coalesce(line["unit_price"], derived))
 
-    A missing price is subtotal / quantity; zero lines are dropped unless the invoice
-    is an unpriced return slip (no line has a price).
+
+def clean_invoice_fields(invoices: DataFrame) -> DataFrame:
+    """Add the amount, date and kept lines of each invoice.
+
+    ``amount`` is the total (0 when missing, positive for returns). ``clean_items`` are
+    its lines with plain quantity, unit, price and subtotal; a missing price is subtotal /
+    quantity. Lines with a subtotal of zero are packaging or empty rows and are dropped,
+    unless the invoice is a return slip on which nothing has a price. ``clean_lines``
+    counts the kept ones.
     """
-    items = F.try_variant_get(F.col("inv"), "$.items", "array<variant>")
-    lines = invoices.select(
-        "reply_id", "invoice_index", "is_return",
-        F.posexplode(F.coalesce(items, F.array().cast("array<variant>"))).alias("line_index", "it"))
-    qty, qty_unit = clean_quantity(jsonv.as_text(F.col("it"), "$.quantity"))
-    price = clean_amount(jsonv.as_text(F.col("it"), "$.unit_price"))
-    sub = clean_amount(jsonv.as_text(F.col("it"), "$.subtotal"))
-    raw_unit = jsonv.as_text(F.col("it"), "$.unit")
-    typed = lines.select(
-        "reply_id", "invoice_index", "line_index", "is_return",
-        strip(jsonv.as_text(F.col("it"), "$.description")).alias("description"),
-        qty.alias("quantity"),
-        normalize_unit(F.coalesce(F.nullif(raw_unit, F.lit("")), qty_unit)).alias("unit"),
-        F.coalesce(price, F.try_divide(sub, F.nullif(qty, F.lit(0))).cast("decimal(18,2)")).alias("unit_price"),
-        sub.alias("subtotal"),
-    )
-    unpriced = F.max(F.col("unit_price").isNotNull().cast("int")).over(
-        Window.partitionBy("reply_id", "invoice_index")) == 0
-    zero = F.coalesce(F.col("quantity"), F.lit(0)) == 0
+    items = F.coalesce(F.try_variant_get(F.col("inv"), "$.items", "array<variant>"), F.array().cast("array<variant>"))
+    amount = F.coalesce(clean_amount(F.col("total_text")), F.lit(0).cast("decimal(18,2)"))
+    priced = F.exists("_read", lambda x: (F.coalesce(x["unit_price"], F.lit(0)) != 0) | (F.coalesce(x["subtotal"], F.lit(0)) != 0))
+    kept = F.when(F.col("is_return") & ~priced, F.col("_read")).otherwise(
+        F.filter("_read", lambda x: F.coalesce(x["subtotal"] != 0, F.lit(True))))
     return (
-        typed.withColumn("_unpriced", unpriced)
-        .where(~zero | (F.col("is_return") & F.col("_unpriced")))
-        .drop("is_return", "_unpriced")
+        invoices.withColumn("_read", F.transform(items, _read_line))
+        .select(
+            *invoices.columns,
+            F.when(F.col("is_return"), F.abs(amount)).otherwise(amount).cast("decimal(18,2)").alias("amount"),
+            day_first_date(F.col("date_text")).alias("clean_date"),
+            F.transform(kept, _complete_line).alias("clean_items"),
+        )
+        .withColumn("clean_lines", F.size("clean_items").cast("bigint"))
     )
 
 
-def clean_invoice_fields(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Invoice amount (total, or 0 when missing; positive for returns), date and kept line count."""
-    total = clean_amount(F.col("total_text"))
-    amount = F.coalesce(total, F.lit(0).cast("decimal(18,2)"))
-    counts = lines.groupBy("reply_id", "invoice_index").agg(F.count(F.lit(1)).alias("clean_lines"))
-    return invoices.select(
-        "*",
-        F.when(F.col("is_return"), F.abs(amount)).otherwise(amount).cast("decimal(18,2)").alias("amount"),
-        day_first_date(F.col("date_text")).alias("clean_date"),
-    ).join(counts, ["reply_id", "invoice_index"], "left").withColumn(
-        "clean_lines", F.coalesce("clean_lines", F.lit(0)).cast("bigint"))
+def invoice_lines(cleaned: DataFrame) -> DataFrame:
+    """One row per kept line of cleaned invoices."""
+    return cleaned.select("reply_id", "invoice_index", F.inline("clean_items"))
 
 
 def flag_duplicates(invoices: DataFrame, deliveries: DataFrame, returns: DataFrame) -> DataFrame:

@@ -41,12 +41,11 @@ def intake(spark: SparkSession, root: str, as_of=AS_OF, replies: DataFrame | Non
 
 def process(spark: SparkSession, root: str, inv: DataFrame, as_of=AS_OF) -> Intake:
     """Clean, date-repair and duplicate-check normalised invoices."""
-    lines = Inv.clean_lines(inv)
-    cleaned = Inv.clean_invoice_fields(inv, lines).withColumn(
+    cleaned = Inv.clean_invoice_fields(inv).withColumn(
         "invoice_date", Inv.repair_date(F.col("clean_date"), as_of))
     flagged = Inv.flag_duplicates(cleaned, read_table(spark, root, "supplier_deliveries"),
                                   read_table(spark, root, "supplier_returns"))
-    return Intake(cleaned, lines, flagged)
+    return Intake(cleaned, Inv.invoice_lines(cleaned), flagged)
 
 
 def parse_extractions(spark: SparkSession, root: str) -> DataFrame:
