@@ -2,6 +2,7 @@
 
 import json
 import random
+import tempfile
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import documents as D
 from tillroll.operators import invoices as Inv
+from tillroll.plans.invoices import bulk_invoice_intake
+from tillroll.plans.stock import reverse_deliveries
 
 
 def named_in_order(files):
@@ -66,3 +69,36 @@ def test_lines_without_value_are_dropped(spark):
         (Decimal("8.00"), 2), (Decimal("1.00"), 1), (Decimal("0.00"), 1), (Decimal("1.00"), 0)]
     rice = Inv.invoice_lines(out).filter("reply_id = 0 AND line_index = 1").first()
     assert (rice["description"], rice["quantity"], rice["unit"], rice["unit_price"]) == ("Rice", Decimal("2.000"), "kg", Decimal("2.50"))
+
+
+def test_only_error_messages_are_overloaded(spark):
+    cases = {"Error code: 529": "overloaded", " Error code: 400 Overloaded": "overloaded", "Error code: 400": "error", None: "error",
+             "": "error", '{"invoice_number": "INV-5291"}': "invoice", "overloaded": "error"}
+    df = spark.createDataFrame([(r, "invoice") for r in cases], "reply string, requested string")
+    assert {r["reply"]: r["outcome"] for r in Inv.parse_extractions(df).collect()} == cases
+
+
+def test_posting_writes_lines_and_stock(spark, small, scratch):
+    store = tempfile.mkdtemp(dir=scratch) + "/posted"
+    stock = bulk_invoice_intake(spark, small, store)
+    table = lambda name: spark.read.parquet(f"{store}/{name}")
+    assert table("deliveries").agg(F.sum("lines")).first()[0] == table("delivery_lines").count() > 0
+    assert table("returns").count() > 0 and table("return_lines").count() > 0
+    added = table("stock_movements").agg(F.sum("quantity")).first()[0]
+    opening = spark.read.parquet(f"{small}/stock_items.parquet").agg(F.sum("quantity")).first()[0]
+    assert stock.agg(F.sum("quantity")).first()[0] == opening + added
+
+
+def test_reversal_writes_what_remains_and_what_goes(spark, small, scratch):
+    store = tempfile.mkdtemp(dir=scratch) + "/reversed"
+    items = reverse_deliveries(spark, small, store)
+    table = lambda name: spark.read.parquet(f"{store}/{name}")
+    before = spark.read.parquet(f"{store}/before/stock_items")
+    assert items.count() + table("removed_items").count() == before.count()
+    assert table("supplier_deliveries").filter("delivery_id % 10 = 0").count() == 0
+    signed = "CASE WHEN movement_type = 'in' THEN quantity ELSE -quantity END"
+    moved = table("stock_movements").groupBy("_key").agg(F.sum(F.expr(signed)).alias("moved"))
+    opening = spark.read.parquet(f"{small}/stock_items.parquet").selectExpr("lower(name) AS _key", "quantity AS opening")
+    wrong = table("stock_items").join(moved, "_key", "left").join(opening, "_key", "left").filter(
+        "quantity != coalesce(opening, 0) + coalesce(moved, 0)")
+    assert wrong.count() == 0

@@ -32,8 +32,8 @@ def unfence(text: Column) -> Column:
 def parse_extractions(replies: DataFrame) -> DataFrame:
     """Classify each reply and parse it.
 
-    outcome: ``overloaded`` when the reply mentions 529 or overloaded; ``error`` for
-    other error messages, empty text or anything but a JSON object or array;
+    outcome: ``overloaded`` for an error message that mentions 529 or overloaded; ``error``
+    for other error messages, empty text or anything but a JSON object or array;
     ``label`` for an object answering a label request; ``not_invoice`` for an object
     flagged ``_not_invoice``; else ``invoice``. ``invoices`` counts the objects of an
     invoice reply. ``v`` holds the parsed JSON.
@@ -43,10 +43,11 @@ def parse_extractions(replies: DataFrame) -> DataFrame:
     is_obj = v.isNotNull() & jsonv.is_object_text(body)
     is_arr = v.isNotNull() & jsonv.is_array_text(body)
     raw = F.coalesce(F.col("reply"), F.lit(""))
+    failed = strip(raw).startswith("Error code")
     not_invoice = F.coalesce(jsonv.as_bool(v, "$._not_invoice"), F.lit(False))
     outcome = (
-        F.when(raw.contains("529") | F.lower(raw).contains("overloaded"), "overloaded")
-        .when(strip(raw).startswith("Error code") | (body == "") | ~(is_obj | is_arr), "error")
+        F.when(failed & (raw.contains("529") | F.lower(raw).contains("overloaded")), "overloaded")
+        .when(failed | (F.coalesce(body, F.lit("")) == "") | ~(is_obj | is_arr), "error")
         .when(F.col("requested") == "label", F.when(is_obj, "label").otherwise("error"))
         .when(is_obj & not_invoice, "not_invoice")
         .otherwise("invoice")

@@ -184,12 +184,12 @@ def stock_ledger(items: DataFrame, lines: DataFrame, deliveries: DataFrame, sold
     return final, bal
 
 
-def reverse_deliveries(received: DataFrame, moves: DataFrame, delivery_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reverse_deliveries(received: DataFrame, moves: DataFrame, delivery_ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Undo the in/delivery movements of chosen deliveries.
 
     Per item r = the reversed quantity. At quantity - r <= 0 the item and all its
     movements go; otherwise one out/manual movement of r is added. Returns
-    (remaining items, removed items).
+    (remaining items, removed items, remaining movements, removed movements).
     """
     rev = moves.join(delivery_ids.select("delivery_id").distinct(), "delivery_id", "left_semi").groupBy("_key").agg(
         F.sum("quantity").alias("_r"))
@@ -199,4 +199,7 @@ def reverse_deliveries(received: DataFrame, moves: DataFrame, delivery_ids: Data
         "_key", "name", "unit", F.col("_left").cast(BALANCE).alias("quantity"),
         F.col("_r").alias("reversed"))
     removed = joined.where(gone).select("_key", "name", "unit", "quantity", F.col("_r").alias("reversed"))
-    return remaining, removed
+    reversals = joined.where(~gone & F.col("_r").isNotNull()).select(
+        "_key", F.lit("out").alias("movement_type"), F.col("_r").cast(BALANCE).alias("quantity"), F.lit("manual").alias("source"))
+    kept = moves.join(removed.select("_key"), "_key", "left_anti").unionByName(reversals, allowMissingColumns=True)
+    return remaining, removed, kept, moves.join(removed.select("_key"), "_key", "left_semi")

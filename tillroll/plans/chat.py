@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import chat as Ch
 from tillroll.operators import invoices as Inv
-from tillroll.operators import stock as St
-from tillroll.plans.invoices import AS_OF, process
+from tillroll.plans.invoices import AS_OF, post, process
+from tillroll.session import store_root
 from tillroll.sources.tables import read_table, spread
 
 
@@ -42,7 +42,10 @@ def chat_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chat_invoices(spark: SparkSession, root: str) -> DataFrame:
-    parsed = Inv.parse_extractions(chat_replies(spark, root))
+    """Invoices of chat photos; a message with an overloaded reading is discarded whole."""
+    discarded = F.max(F.col("outcome") == "overloaded").over(Window.partitionBy("msg_seq"))
+    parsed = Inv.parse_extractions(chat_replies(spark, root)).withColumn("_discarded", discarded).where(
+        ~F.col("_discarded")).drop("_discarded")
     return Inv.normalize_invoices(Inv.invoice_objects(parsed))
 
 
@@ -129,23 +132,15 @@ def submission_summary(spark: SparkSession, root: str) -> DataFrame:
         F.when(kept, F.col("first_flag")).alias("first_flag"))
 
 
-def chat_invoice_intake(spark: SparkSession, root: str) -> DataFrame:
+def chat_invoice_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Confirmed chat invoices posted as deliveries and returns, with delivered lines added to stock.
 
     Returns one row per posted invoice: kind, supplier, description, date, amount and
     the lines it added to stock (0 for returns).
     """
-    run = confirmed_intake(spark, root)
-    deliveries = Inv.post_deliveries(run.flagged)
-    returns = Inv.post_returns(run.flagged)
-    lines = run.lines.join(deliveries.select("reply_id", "invoice_index"), ["reply_id", "invoice_index"],
-                           "left_semi")
-    stock_lines = lines.select(
-        F.struct("reply_id", "invoice_index").alias("delivery_id"),
-        F.struct("reply_id", "invoice_index", "line_index").alias("line_id"),
-        "description", "quantity", "unit")
-    _, moves = St.receive_stock(read_table(spark, root, "stock_items"), stock_lines)
-    received = moves.groupBy("delivery_id.reply_id", "delivery_id.invoice_index").agg(
+    saved = post(spark, root, confirmed_intake(spark, root), store or store_root(spark, "chat-invoices"))
+    deliveries, returns = saved["deliveries"], saved["returns"]
+    received = saved["stock_movements"].groupBy("delivery_id.reply_id", "delivery_id.invoice_index").agg(
         F.count(F.lit(1)).alias("stock_lines"))
     posted = deliveries.select(
         F.lit("delivery").alias("kind"), "reply_id", "invoice_index", "supplier_name", "description",

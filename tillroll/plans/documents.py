@@ -45,10 +45,23 @@ def route_documents(spark: SparkSession, root: str) -> DataFrame:
     return routed(spark, root).select("doc_id", "route", "folder")
 
 
-def unique_document_names(spark: SparkSession, root: str) -> DataFrame:
-    filed = routed(spark, root).select("doc_id", "route", "folder").join(
-        read_table(spark, root, "document_files").select("doc_id", "file_name"), "doc_id")
-    return D.unique_names(filed).select("doc_id", "route", "folder", "final_name")
+FILES_PER_FOLDER = 16
+
+
+def _file(spark: SparkSession, root: str, documents: DataFrame, target: str) -> DataFrame:
+    """Write ``documents`` with free names and their content by route and folder; large folders get several files."""
+    files = read_table(spark, root, "document_files")
+    names = D.unique_names(documents.join(files.select("doc_id", "file_name"), "doc_id")).select("doc_id", "final_name")
+    filed = documents.join(names, "doc_id").join(files.select("doc_id", "content"), "doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(FILES_PER_FOLDER))
+    filed.repartition("route", "folder", part).write.partitionBy("route", "folder").parquet(target)
+    return spark.read.schema(filed.schema).parquet(target).drop("content")
+
+
+def unique_document_names(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Files every labelled document under its route and folder, by its latest reading."""
+    latest = routed(spark, root).select("doc_id", "route", "folder")
+    return _file(spark, root, latest, out or store_root(spark, "named-documents")).select("doc_id", "route", "folder", "final_name")
 
 
 def merge_retried_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -72,13 +85,7 @@ def organize_documents(spark: SparkSession, root: str, out: str | None = None) -
     the written table without its content. Inputs are never modified.
     """
     merged = D.merge_retried(routed(spark, root, latest=False), routed(spark, root, latest=True))
-    files = read_table(spark, root, "document_files")
-    named = D.unique_names(merged.join(files.select("doc_id", "file_name"), "doc_id"))
-    filed = named.join(merged.select("doc_id", "recovered"), "doc_id").join(
-        files.select("doc_id", "content"), "doc_id")
-    target = out or store_root(spark, "filed-documents")
-    filed.write.mode("overwrite").partitionBy("route", "folder").parquet(target)
-    return spark.read.parquet(target).drop("content")
+    return _file(spark, root, merged, out or store_root(spark, "filed-documents"))
 
 
 def checksum_reader():

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import finance as Fin
 from tillroll.operators import sales_reports as R
 from tillroll.plans.sales import monthly_revenue, stored_sales
-from tillroll.sources.tables import read_table
+from tillroll.session import store_root
+from tillroll.sources.tables import read_table, save_tables
 
 
 def employees(spark: SparkSession, root: str) -> DataFrame:
@@ -21,12 +22,14 @@ def expenses(spark: SparkSession, root: str) -> DataFrame:
     return Fin.upsert_expenses(start, changes)
 
 
-def upsert_employees(spark: SparkSession, root: str) -> DataFrame:
-    return employees(spark, root)
+def upsert_employees(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Writes the new version of the table to ``store`` and returns it."""
+    return save_tables(store or store_root(spark, "employees"), employees=employees(spark, root))["employees"]
 
 
-def upsert_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return expenses(spark, root)
+def upsert_expenses(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Writes the new version of the table to ``store`` and returns it."""
+    return save_tables(store or store_root(spark, "expenses"), expenses=expenses(spark, root))["expenses"]
 
 
 def payroll_kpis(spark: SparkSession, root: str) -> DataFrame:

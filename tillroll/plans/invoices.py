@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import invoices as Inv
 from tillroll.operators import stock as St
-from tillroll.sources.tables import read_table, spread
+from tillroll.session import store_root
+from tillroll.sources.tables import read_table, save_tables, spread
 
 AS_OF = "2026-07-01"
 
@@ -29,7 +30,6 @@ def normalized(spark: SparkSession, root: str) -> DataFrame:
 @dataclass
 class Intake:
     invoices: DataFrame
-    lines: DataFrame
     flagged: DataFrame
 
 
@@ -45,7 +45,7 @@ def process(spark: SparkSession, root: str, inv: DataFrame, as_of=AS_OF) -> Inta
         "invoice_date", Inv.repair_date(F.col("clean_date"), as_of))
     flagged = Inv.flag_duplicates(cleaned, read_table(spark, root, "supplier_deliveries"),
                                   read_table(spark, root, "supplier_returns"))
-    return Intake(cleaned, Inv.invoice_lines(cleaned), flagged)
+    return Intake(cleaned, flagged)
 
 
 def parse_extractions(spark: SparkSession, root: str) -> DataFrame:
@@ -75,30 +75,46 @@ def flag_duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
                                               "amount", "is_return", "duplicate")
 
 
-def post_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return Inv.post_deliveries(intake(spark, root).flagged).drop("lines")
+def post(spark: SparkSession, root: str, run: Intake, store: str, kinds: tuple[str, ...] = ("deliveries", "returns")) -> dict[str, DataFrame]:
+    """Write the new invoices of a run to ``store`` and return the written tables.
+
+    ``deliveries`` come with ``delivery_lines`` and the stock after receiving them
+    (``stock_items``, ``stock_movements``); ``returns`` come with ``return_lines``
+    and leave stock alone. The checked invoices are written first, so that no reply is
+    parsed again for each table.
+    """
+    checked = save_tables(store, checked_invoices=run.flagged.drop("inv"))["checked_invoices"]
+    new = checked.where(~F.col("duplicate"))
+    saved = {}
+    if "deliveries" in kinds:
+        saved |= save_tables(store, deliveries=Inv.post_deliveries(checked), delivery_lines=Inv.invoice_lines(new.where(~F.col("is_return"))))
+        received, moves = St.receive_stock(read_table(spark, root, "stock_items"), saved["delivery_lines"].select(
+            F.struct("reply_id", "invoice_index").alias("delivery_id"),
+            F.struct("reply_id", "invoice_index", "line_index").alias("line_id"), "description", "quantity", "unit"))
+        saved |= save_tables(store, stock_items=received, stock_movements=moves)
+    if "returns" in kinds:
+        saved |= save_tables(store, returns=Inv.post_returns(checked), return_lines=Inv.invoice_lines(new.where("is_return")))
+    return saved
+
+
+def post_deliveries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    target = store or store_root(spark, "posted-deliveries")
+    return post(spark, root, intake(spark, root), target, ("deliveries",))["deliveries"].drop("lines")
 
 
-def post_returns(spark: SparkSession, root: str) -> DataFrame:
-    return Inv.post_returns(intake(spark, root).flagged)
+def post_returns(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return post(spark, root, intake(spark, root), store or store_root(spark, "posted-returns"), ("returns",))["returns"]
 
 
 def invoice_review(spark: SparkSession, root: str) -> DataFrame:
     return Inv.invoice_review(intake(spark, root).flagged)
 
 
-def bulk_invoice_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Upload flow: post new deliveries with their lines and add the lines to stock.
+def bulk_invoice_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upload flow: post new deliveries and returns with their lines and add delivered lines to stock.
 
     Returns the stock items after receiving the posted delivery lines.
     """
     run = intake(spark, root, replies=spread(read_table(spark, root, "extractor_replies")).where(
         F.col("doc_id").isNotNull()))
-    posted = Inv.post_deliveries(run.flagged)
-    lines = run.lines.join(posted.select("reply_id", "invoice_index"), ["reply_id", "invoice_index"], "left_semi")
-    delivery_lines = lines.select(
-        F.struct("reply_id", "invoice_index").alias("delivery_id"),
-        F.struct("reply_id", "invoice_index", "line_index").alias("line_id"),
-        "description", "quantity", "unit")
-    received, _ = St.receive_stock(read_table(spark, root, "stock_items"), delivery_lines)
-    return received.drop("_key")
+    return post(spark, root, run, store or store_root(spark, "uploaded-invoices"))["stock_items"].drop("_key")

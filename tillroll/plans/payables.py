@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import payables as P
-from tillroll.sources.tables import read_table
+from tillroll.session import store_root
+from tillroll.sources.tables import read_table, save_tables
 
 AS_OF = "2026-06-30"
 
@@ -67,11 +68,13 @@ def delete_entries(spark: SparkSession, root: str) -> DataFrame:
     return P.delete_by_id(table, ids, "advance_id").select("advance_id", "supplier_name", "amount")
 
 
-def delete_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def delete_deliveries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Delete every third delivery; writes the remaining deliveries and lines to ``store``."""
     d = _t(spark, root, "supplier_deliveries")
     ids = d.where(F.col("delivery_id") % 3 == 0).select("delivery_id")
-    _, lines = P.delete_deliveries(d, _t(spark, root, "delivery_lines"), ids)
-    return lines.select("line_id", "delivery_id", "description", "quantity")
+    deliveries, lines = P.delete_deliveries(d, _t(spark, root, "delivery_lines"), ids)
+    saved = save_tables(store or store_root(spark, "deliveries"), supplier_deliveries=deliveries, delivery_lines=lines)
+    return saved["delivery_lines"].select("line_id", "delivery_id", "description", "quantity")
 
 
 def supplier_balances(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import payables as P
 from tillroll.operators import stock as St
 from tillroll.plans.sales import load_sales
-from tillroll.sources.tables import read_table
+from tillroll.session import store_root
+from tillroll.sources.tables import read_table, save_tables
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,9 +36,10 @@ def set_reorder_thresholds(spark: SparkSession, root: str) -> DataFrame:
         "item_id", "name", "quantity", "reorder_threshold", "updated_at")
 
 
-def adjust_stock(spark: SparkSession, root: str) -> DataFrame:
-    balances, _ = St.adjust_stock(_t(spark, root, "stock_items"), _t(spark, root, "stock_adjustments"))
-    return balances
+def adjust_stock(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Writes the new item balances and the manual movements to ``store``; returns the balances."""
+    balances, moves = St.adjust_stock(_t(spark, root, "stock_items"), _t(spark, root, "stock_adjustments"))
+    return save_tables(store or store_root(spark, "stock-adjustments"), item_balances=balances, stock_movements=moves)["item_balances"]
 
 
 def movement_log(spark: SparkSession, root: str) -> DataFrame:
@@ -45,29 +48,43 @@ def movement_log(spark: SparkSession, root: str) -> DataFrame:
     return St.movement_log(moves, items)
 
 
-def receive_stock(spark: SparkSession, root: str) -> DataFrame:
-    received, _ = St.receive_stock(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"))
-    return received.drop("_key")
+def receive_stock(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Writes the items after receiving and one movement per line to ``store``; returns the items."""
+    received, moves = St.receive_stock(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"))
+    return save_tables(store or store_root(spark, "stock-receipts"), stock_items=received,
+                       stock_movements=moves)["stock_items"].drop("_key")
 
 
 def sale_stock_deduction(spark: SparkSession, root: str) -> DataFrame:
     return St.sale_stock_deduction(_t(spark, root, "stock_items"), load_sales(spark, root).items)
 
 
-def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+def stock_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Writes the movement log, with the balance after each change, and the final balances to ``store``."""
     from tillroll.operators.sales_feed import sale_items
 
     sold = sale_items(load_sales(spark, root).winners, with_timestamp=True)
-    final, _ = St.stock_ledger(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"),
+    target = store or store_root(spark, "stock-ledger")
+    final, moves = St.stock_ledger(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"),
                                _t(spark, root, "supplier_deliveries"), sold, _t(spark, root, "stock_adjustments"))
-    return final
-
-
-def reverse_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    received, moves = St.receive_stock(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"))
-    ids = _t(spark, root, "supplier_deliveries").where(F.col("delivery_id") % 10 == 0).select("delivery_id")
-    remaining, _ = St.reverse_deliveries(received, moves, ids)
-    return remaining.select("name", "quantity")
+    return save_tables(target, stock_movements=moves, item_balances=final)["item_balances"]
+
+
+def reverse_deliveries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Undo every tenth delivery: its stock, its lines and the delivery itself.
+
+    Writes the remaining items, movements, deliveries and lines, and the removed items
+    and movements, to ``store``; returns the remaining items.
+    """
+    target = store or store_root(spark, "stock-reversals")
+    deliveries, lines = _t(spark, root, "supplier_deliveries"), _t(spark, root, "delivery_lines")
+    received, moves = St.receive_stock(_t(spark, root, "stock_items"), lines)
+    before = save_tables(f"{target}/before", stock_items=received, stock_movements=moves)
+    ids = deliveries.where(F.col("delivery_id") % 10 == 0).select("delivery_id")
+    remaining, removed, kept, dropped = St.reverse_deliveries(before["stock_items"], before["stock_movements"], ids)
+    deliveries, lines = P.delete_deliveries(deliveries, lines, ids)
+    return save_tables(target, stock_items=remaining, removed_items=removed, stock_movements=kept, removed_movements=dropped,
+                       supplier_deliveries=deliveries, delivery_lines=lines)["stock_items"].select("name", "quantity")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) used by the tests.

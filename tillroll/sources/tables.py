@@ -82,6 +82,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def save_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table to its own new folder under ``folder`` and read it back; nothing is overwritten."""
+    saved = {}
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+        saved[name] = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+    return saved
+
+
 class Tables:
     """Lazy accessors for the tables of one folder: ``Tables(spark, root).pos_feed``."""
 
