@@ -164,15 +164,17 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
         return None
     sets = stored(shingle_sets(docs.join(_small(found), "id", "left_semi"), size, {
         "parity": "binary", "sketch": "array<long>", "hashes": "array<long>"}), "candidate-sets")
-    buckets = stored(buckets.join(sets.select("id", "n", "sketch"), "id"), "buckets")
+    buckets = stored(buckets.join(sets.select("id", "n", "sketch"), "id").withColumn("component", F.col("id")), "buckets")
     components, pivots = None, PIVOTS
     while True:
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("signature").orderBy("id")))
-        first = ranked.filter(F.col("rank") <= pivots).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+        first = ranked.filter(F.col("rank") <= pivots).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"),
+                                                           F.col("component").alias("component_a"))
         least = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("sketch_a", F.lit(k)))) for k in range(SKETCH))
         close = (100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("n_a"))
-        pairs = stored(_across(buckets.withColumnRenamed("id", "b").join(first, "signature").filter((F.col("a") < F.col("b")) & close).select(
-            "a", "b").distinct(), components), "candidate-pairs")
+        apart = F.col("component") != F.col("component_a")
+        pairs = stored(buckets.withColumnRenamed("id", "b").join(first, "signature").filter(
+            (F.col("a") < F.col("b")) & apart & close).select("a", "b").distinct(), "candidate-pairs")
         # most members of a group link to its first pivot; only pairs that this leaves apart are compared after it
         for step in (pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), pairs):
             links = _linked(_across(step, components), sets, percent)
@@ -180,14 +182,14 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
                 if components is not None:
                     links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
                 components = stored(connected_components(links), "components")
-        rest = ranked.filter(F.col("rank") > pivots).drop("rank")
+        rest = ranked.filter(F.col("rank") > pivots).drop("rank", "component")
         if components is None:
             rest = rest.withColumn("component", F.col("id"))
         else:
             rest = rest.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
                 "component", F.coalesce("component", "id"))
-        apart = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        buckets = stored(rest.join(apart, "signature", "left_semi").select("signature", "id", "n", "sketch"), "buckets")
+        split = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        buckets = stored(rest.join(split, "signature", "left_semi").select("signature", "id", "n", "sketch", "component"), "buckets")
         if not buckets.head(1):
             return components
         pivots *= 8
