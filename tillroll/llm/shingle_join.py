@@ -156,6 +156,14 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def _distinct_buckets(shared: DataFrame) -> DataFrame:
+    """One bucket (signature, id) of those with the same members: near copies share many signatures, and each gives the same pairs."""
+    members = shared.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("id")).alias("mark"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other_mark"))
+    kept = members.filter("size > 1").groupBy("size", "mark", "other_mark").agg(F.min("signature").alias("signature"))
+    return shared.join(kept, "signature", "left_semi")
+
+
 def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components among classes that share a bucket (signature, id), or None without links."""
     buckets = stored(buckets, "buckets")
@@ -213,8 +221,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     rows = signed.select(F.explode("signatures").alias("signature"), "id").withColumn(
         "shared", F.lag("id").over(ends).isNotNull() | F.lead("id").over(ends).isNotNull())
     shared = stored(rows.filter("shared").select("signature", "id"), "shared-signatures")
-    buckets = shared.join(shared.groupBy("id").count().filter("count > 1"), "id", "left_semi").select("signature", "id")
-    components = _components_of(buckets, texts, shingle_words, percent)
+    buckets = stored(shared.join(shared.groupBy("id").count().filter("count > 1"), "id", "left_semi").select("signature", "id"), "buckets")
+    components = _components_of(_distinct_buckets(buckets), texts, shingle_words, percent)
     members = keyed.join(classes, key, "left")
     if components is None:
         component = F.col("class")
