@@ -135,8 +135,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     kind = pairs.schema["a"].dataType.simpleString()
     for value, keep in (("parity", close), ("hashes", alike)):
-        left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(value).alias("x"))
-        right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(value).alias("y"))
+        # sets are wide and most are in no pair of a later pass, so only those needed are shuffled
+        ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ends")
+        needed = sets.join(_small(ends), "id", "left_semi")
+        left = needed.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(value).alias("x"))
+        right = needed.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(value).alias("y"))
         pairs = stored(pairs.join(left, "a").join(right, "b").select(
             "a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInPandas(keep, f"a {kind}, b {kind}"), "similar")
     return pairs
