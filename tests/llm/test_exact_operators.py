@@ -97,6 +97,16 @@ def test_benchmark_passages(spark):
     assert found[0, 0]["first_word"] == 20 and found[0, 0]["similarity"] == 1 and abs(found[2, 1]["similarity"] - 21 / 31) < 1e-9
 
 
+def test_benchmark_passage_with_a_repeated_phrase(spark):
+    item = [f"w{n}" for n in range(60)]
+    item[40:48] = item[10:18]
+    once = [*item[:43], "other", *item[44:]]  # the phrase is left in one place only
+    for known, text in ((item, once), (once, item)):
+        table = spark.createDataFrame([(1, " ".join(known))], "item_id long, text string")
+        found = decontamination.find_passages(docs(spark, [" ".join(text)]), table).collect()
+        assert [(row["doc_id"], row["item_id"]) for row in found] == [(0, 1)] and abs(found[0]["similarity"] - 51 / 61) < 1e-9
+
+
 def test_archives_round_trip(spark, scratch):
     payloads = [None, "", "one\r\n\r\nWARC/1.1\r\n", "two", "two", "Ünï", "one\r\n\r\nWARC/1.1\r\n", "two"]
     rows = [(n, None if n == 3 else f"http://b{n % 3}.example/\r\n{n}", text) for n, text in enumerate(payloads)]

@@ -47,10 +47,11 @@ def _fingerprinted(df: DataFrame) -> DataFrame:
 
 
 def _counted(shingles: Column) -> Column:
-    """The multiset ``shingles`` as a set: repeats of a shingle become elements of their own."""
+    """The multiset ``shingles`` as a set: a shingle stands for its first occurrence, and each later one is an element of its own."""
     ordered = F.array_sort(shingles)
+    earlier = lambda s, at: at + 1 - F.array_position(ordered, s)
     return F.when(F.size(F.array_distinct(shingles)) == F.size(shingles), shingles).otherwise(
-        F.transform(ordered, lambda s, at: F.xxhash64(s, at - F.array_position(ordered, s))))
+        F.transform(ordered, lambda s, at: F.when(earlier(s, at) == 0, s).otherwise(F.xxhash64(s, earlier(s, at)))))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
