@@ -163,6 +163,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, "It's ΣΑΣ, İstanbul!! <|endoftext|> a\tb 3.5", *near_copies()]
+    # capitals that compose with their mark in lower case only, and one that always does
+    texts += [f"Tea {word} {word.lower()} {word}s, TWO" for word in ("J\u030c", "H\u0331", "T\u0308", "\u03aa\u0301", "E\u0301")]
     blocks, lengths = token_files.write_files(token_files.tokenize(docs(spark, texts).select(F.col("doc_id").alias("id"), "text"), path, 1).cache())
     start, plain = 0, Tokenizer.from_file(path)
     for row in token_files.read_files(blocks, lengths).orderBy("id").collect():

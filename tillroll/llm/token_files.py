@@ -10,6 +10,7 @@ its sections are decoded side by side from one lookup table.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ LONGEST = 20
 SECTION = 128
 BLOCK_TOKENS = 1 << 19
 CACHED_WORDS = 1_500_000
+COMBINING = re.compile("[\u0300-\u036f]")  # all marks that compose with letters that have a case
 
 
 class _Numbers(dict):
@@ -111,8 +113,9 @@ class WordTokenizer:
             self._forget()
         number, words = self.numbers.__getitem__, []
         for text in texts:
-            # lower case first, unless that could make a special token or a letter that lower-cases by context
-            if not any(mark in text for mark in ("<|", "Σ", "İ")):
+            # lower case first, unless that could make a special token, a letter that lower-cases by context
+            # or one that composes with its mark in lower case only
+            if not any(mark in text for mark in ("<|", "Σ", "İ")) and (text.isascii() or not COMBINING.search(text)):
                 text = text.lower()
             split = text.replace("\n", " ").split(" ")
             words.append(np.fromiter(map(number, split), dtype=np.int64, count=len(split)))
