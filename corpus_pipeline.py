@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the stage before it kept and drops those that its
 operator finds unfit; the last one packs what is left. Stages find the documents to drop,
-which are few, and remove them by id, so texts are not shuffled to filter them. Rows that
-repeat an id are kept or dropped together; rows without an id are kept.
+which are few, and remove them by a key that each row has of its own, so texts are not
+shuffled to filter them, and rows that repeat an id or have none are told apart.
 """
 
 from __future__ import annotations
@@ -16,37 +16,43 @@ from tillroll.llm.language import UNDETERMINED, fit_languages, identify
 from tillroll.llm.packing import pack
 from tillroll.llm.sampling import labelled_sample
 from tillroll.llm.shingle_join import similar_groups
-from tillroll.llm.storage import stored, table
+from tillroll.llm.storage import stored, table, with_row_key
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(stored(dropped.select("row_key").distinct(), "dropped"), "row_key", "left_anti").drop("row_key")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no language: those without text or without a letter."""
-    sample = labelled_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 8000)
-    return _without(docs, identify(docs, *fit_languages(sample)).filter(f"lang_pred = '{UNDETERMINED}'"))
+    rows = with_row_key(docs)
+    sample = labelled_sample(rows, rows.selectExpr("row_key", "lang AS label"), 8000, "row_key")
+    return _without(rows, identify(rows, *fit_languages(sample), "row_key").filter(f"lang_pred = '{UNDETERMINED}'"))
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each text."""
-    return _without(docs, exact_groups(docs).filter("NOT kept"))
+    rows = with_row_key(docs)
+    return _without(rows, exact_groups(rows, "row_key").filter("NOT kept"))
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group linked by 80 % similarity of five-word shingles."""
-    return _without(docs, similar_groups(docs).filter("doc_id != component_id"))
+    rows = with_row_key(docs)
+    return _without(rows, similar_groups(rows, id_col="row_key").filter("row_key != component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return _without(docs, find_passages(docs, table(spark, folder, "benchmark")))
+    rows = with_row_key(docs)
+    return _without(rows, find_passages(rows, table(spark, folder, "benchmark"), id_col="row_key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the remaining documents into training sequences."""
-    return pack(docs)
+    rows = with_row_key(docs)
+    return pack(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key").select(
+        "doc_id", "first_word", "n_words", "sequence", "offset")
 
 
 STAGES = [
