@@ -1,5 +1,7 @@
 """Classifiers on held-out documents, and on odd texts."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, quality, toxicity
@@ -11,6 +13,14 @@ def test_languages(spark, small):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
 
 
+def test_no_language_without_labels(spark, scratch):
+    for rows in ([(1, "the tea", None), (2, None, None)], []):
+        folder = tempfile.mkdtemp(dir=scratch)
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+        found = language.identify_documents(spark, folder).collect()
+        assert [(row["lang_pred"], row["score"]) for row in found] == [("und", 0)] * len(rows)
+
+
 def test_odd_texts_have_defined_scores(spark):
     odd = spark.createDataFrame([(0, None), (1, ""), (2, "12 -"), (3, "日本"), (4, "x" * 9000)], "doc_id long, text string")
     sample = spark.createDataFrame([(1, "the tea", "en", 0.1), (2, "der tee", "de", 0.2)], "doc_id long, text string, label string, draw double")

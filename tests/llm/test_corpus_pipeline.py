@@ -26,3 +26,9 @@ def test_rows_that_share_an_id_or_have_none(spark, scratch):
     found = packed(spark, scratch, [(*row, "en") for row in rows])
     assert sorted(words for _, words in found) == [20, 31, 32, 43]
     assert (1, 20) in found and (2, 31) in found and (None, 43) in found
+
+
+def test_documents_without_a_labelled_language(spark, scratch):
+    rows = [(1, text("tea", 20), None), (2, "日本", None), (3, "12 -", None), (4, None, None)]
+    assert packed(spark, scratch, rows) == [(1, 20), (2, 1)]
+    assert packed(spark, scratch, []) == []

@@ -74,11 +74,11 @@ def fit_languages(sample: DataFrame) -> tuple[list[str], np.ndarray]:
     rows = sample.groupBy("label").applyInPandas(learn, "label string, lengths binary").collect()
     rows.sort(key=lambda row: row["label"])
     tables = [np.frombuffer(row["lengths"], dtype=np.float32) for row in rows]
-    return [row["label"] for row in rows], np.array(tables, dtype=np.float32).reshape(len(rows), -1)
+    return [row["label"] for row in rows], np.array(tables, dtype=np.float32).reshape(len(rows), SYMBOLS ** (ORDER + 1))
 
 
 def identify(docs: DataFrame, languages: list[str], lengths: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score``, the share of the best language among all, for every text.
+    """``id_col``, ``lang_pred``, ``score``, the share of the best language among all, and ``has_letter`` for every text.
 
     A null text or one without any letter is ``und`` with score 0, as is every text if no
     language was learned.
@@ -88,24 +88,26 @@ def identify(docs: DataFrame, languages: list[str], lengths: np.ndarray, id_col:
             texts = batch.column("text")
             for row, content, bounds in slices(texts):
                 size = len(bounds) - 1
-                best, share = np.full(size, -1), np.zeros(size)
+                best, share, letters = np.full(size, -1), np.zeros(size), np.zeros(size, dtype=bool)
                 full = np.flatnonzero(bounds[:-1] < bounds[1:])
+                if len(full):
+                    letters[full] = np.maximum.reduceat((_SYMBOL[content] > 0) & (_SYMBOL[content] < 27), bounds[full])
+                    for at in full[~letters[full]]:
+                        letters[at] = any(map(str.isalpha, texts[row + int(at)].as_py()))
                 if len(full) and languages:
                     index = contexts(content, bounds)
                     bits = np.array([np.add.reduceat(table_[index], bounds[full], dtype=np.float64) for table_ in lengths])
                     best[full] = bits.argmin(axis=0)
                     share[full] = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
-                    symbols = np.maximum.reduceat((_SYMBOL[content] > 0) & (_SYMBOL[content] < 27), bounds[full])
-                    for at in full[~symbols]:
-                        if not any(map(str.isalpha, texts[row + int(at)].as_py())):
-                            best[at], share[at] = -1, 0
+                    best[~letters], share[~letters] = -1, 0
                 named = [languages[k] if k >= 0 else UNDETERMINED for k in best]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(row, size), pa.array(named, pa.string()), pa.array(share)], ["id", "lang_pred", "score"])
+                    [batch.column("id").slice(row, size), pa.array(named, pa.string()), pa.array(share), pa.array(letters)],
+                    ["id", "lang_pred", "score", "has_letter"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+        score, f"id {kind}, lang_pred string, score double, has_letter boolean").withColumnRenamed("id", id_col)
 
 
 def identify_documents(spark: SparkSession, folder: str, sample_rows: int = 8000) -> DataFrame:
@@ -113,4 +115,4 @@ def identify_documents(spark: SparkSession, folder: str, sample_rows: int = 8000
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 4) == 2
     sample = labelled_sample(docs, docs.filter(~held_out).select("doc_id", F.col("lang").alias("label")), sample_rows)
-    return identify(docs, *fit_languages(sample)).withColumn("held_out", held_out)
+    return identify(docs, *fit_languages(sample)).drop("has_letter").withColumn("held_out", held_out)
