@@ -14,7 +14,7 @@ from tillroll.llm.block_naming import exact_groups
 from tillroll.llm.decontamination import find_passages
 from tillroll.llm.language import fit_languages, identify
 from tillroll.llm.packing import pack
-from tillroll.llm.sampling import labelled_sample
+from tillroll.llm.sampling import sample_of_each_label
 from tillroll.llm.shingle_join import similar_groups
 from tillroll.llm.storage import stored, table, with_row_key
 
@@ -26,7 +26,7 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no language: those without text or without a letter, also if no row names its language."""
     rows = with_row_key(docs)
-    sample = labelled_sample(rows, rows.selectExpr("row_key", "lang AS label"), 8000, "row_key")
+    sample = sample_of_each_label(rows, rows.selectExpr("row_key", "lang AS label"), 8000, "row_key")
     return _without(rows, identify(rows, *fit_languages(sample), "row_key").filter("NOT has_letter"))
 
 

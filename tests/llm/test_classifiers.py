@@ -13,6 +13,14 @@ def test_languages(spark, small):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
 
 
+def test_a_rare_language_is_learned(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    rows = [(n, "the tea is on the table", "en") for n in range(400)] + [(n, "çay masanın üstünde", "tr") for n in range(400, 404)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    found = language.identify_documents(spark, folder, sample_rows=5).collect()
+    assert {row["doc_id"] for row in found if row["lang_pred"] == "tr"} == set(range(400, 404))
+
+
 def test_no_language_without_labels(spark, scratch):
     for rows in ([(1, "the tea", None), (2, None, None)], []):
         folder = tempfile.mkdtemp(dir=scratch)

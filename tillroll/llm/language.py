@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.hashing import slices
-from tillroll.llm.sampling import fold, labelled_sample
+from tillroll.llm.sampling import fold, sample_of_each_label
 from tillroll.llm.storage import table
 
 SYMBOLS = 64
@@ -111,8 +111,8 @@ def identify(docs: DataFrame, languages: list[str], lengths: np.ndarray, id_col:
 
 
 def identify_documents(spark: SparkSession, folder: str, sample_rows: int = 8000) -> DataFrame:
-    """The language of every document, learned from at most ``sample_rows`` of three folds in four."""
+    """The language of every document, learned from at most ``sample_rows`` documents of each language in three folds of four."""
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 4) == 2
-    sample = labelled_sample(docs, docs.filter(~held_out).select("doc_id", F.col("lang").alias("label")), sample_rows)
+    sample = sample_of_each_label(docs, docs.filter(~held_out).select("doc_id", F.col("lang").alias("label")), sample_rows)
     return identify(docs, *fit_languages(sample)).drop("has_letter").withColumn("held_out", held_out)
