@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.llm.block_naming import exact_groups
 from tillroll.llm.decontamination import find_passages
 from tillroll.llm.language import fit_languages, identify
-from tillroll.llm.packing import pack
+from tillroll.llm.packing import pack_rows
 from tillroll.llm.sampling import sample_of_each_label
 from tillroll.llm.shingle_join import similar_groups
 from tillroll.llm.storage import stored, table, with_row_key
@@ -50,9 +50,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the remaining documents into training sequences."""
-    rows = with_row_key(docs)
-    return pack(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key").select(
-        "doc_id", "first_word", "n_words", "sequence", "offset")
+    return pack_rows(with_row_key(docs))
 
 
 STAGES = [

@@ -149,6 +149,15 @@ def test_packing_fills_sequences_without_conflicts(spark):
         assert list(part["offset"]) == list(np.r_[0, part["n_words"].cumsum()[:-1]])
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    base = [f"w{n}" for n in range(60)]
+    texts = [" ".join(base), " ".join([*base[:59], "end"]), "another text of some words", "\t", "\t"]
+    folder = tempfile.mkdtemp(dir=scratch)
+    docs(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    sequence = {row["doc_id"]: row["sequence"] for row in packing.pack_documents(spark, folder).collect()}
+    assert len(sequence) == 5 and sequence[0] != sequence[1] and sequence[3] != sequence[4] and len(set(sequence.values())) == 2
+
+
 def test_codes_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(1, int), np.zeros(300, int), rng.integers(0, 9, 128), np.minimum(rng.zipf(1.3, 70_000), 40_000)):

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.block_naming import lower_ascii
-from tillroll.llm.storage import stored, table
+from tillroll.llm.shingle_join import similar_groups
+from tillroll.llm.storage import stored, table, with_row_key
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> tuple[list[int], list[int]]:
@@ -60,18 +61,26 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per
     return bins, offsets
 
 
-def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, per_group: int = 20_000, id_col: str = "doc_id") -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, per_group: int = 20_000, id_col: str = "doc_id",
+         clusters: DataFrame | None = None) -> DataFrame:
     """Spans of documents by training sequence, of ``capacity`` words each.
 
     ``docs`` has ``id_col``, ``text`` and ``source``. A text is cut into pieces of
     ``capacity`` words; whole pieces fill a sequence alone and the rest is packed. A text
     without words takes no room but still has a row. Columns: ``id_col``, ``first_word``,
     ``n_words``, ``sequence`` and ``offset``, the place of the piece in its sequence.
+
+    Equal texts form a cluster. ``clusters`` (``id_col``, ``cluster``) may name wider ones,
+    such as groups of near copies; documents that are not in it keep the cluster of their text.
     """
     text = lower_ascii(F.col("text"))
     count = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.coalesce(count, F.lit(0)).alias("words"), "source",
-                               F.when(F.length(text) > 0, F.xxhash64(text)).alias("cluster")), "text-sizes")
+    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(count, F.lit(0)).alias("words"), "source",
+                        F.when(F.length(text) > 0, F.xxhash64(text)).alias("cluster"))
+    if clusters is not None:
+        wider = clusters.select(F.col(id_col).alias("id"), F.xxhash64("cluster").alias("wider"))
+        sized = sized.join(wider, "id", "left").withColumn("cluster", F.coalesce("wider", "cluster")).drop("wider")
+    sized = stored(sized, "text-sizes")
     groups = max(1, -(-sized.count() // per_group))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
@@ -90,6 +99,14 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, per_group:
         place, f"id {kind}, first_word int, n_words int, sequence long, offset int").withColumnRenamed("id", id_col)
 
 
+def pack_rows(rows: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
+    """``pack`` for documents with a ``row_key``, whose ``doc_id`` may be repeated or null."""
+    return pack(rows, id_col="row_key", clusters=clusters).join(rows.select("row_key", "doc_id"), "row_key").select(
+        "doc_id", "first_word", "n_words", "sequence", "offset")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words."""
-    return pack(table(spark, folder, "documents"))
+    """All documents packed into sequences of 2,048 words, with near copies in different ones."""
+    rows = with_row_key(table(spark, folder, "documents"))
+    groups = similar_groups(rows, id_col="row_key").filter("n_shingles > 0")
+    return pack_rows(rows, groups.select("row_key", F.col("component_id").alias("cluster")))
