@@ -27,8 +27,9 @@ from tillroll.llm.storage import stored, table
 DEPTH = 5
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 BREAKS = PIECE_ENDS | np.isin(np.arange(256), [9, 32])
-HELD = 4_000_000  # words or suffixes that a task collapses at once
-BUCKET = 1_000_000  # suffixes that one task sorts at once
+WORDS_HELD = 4_000_000  # words that a task collapses at once
+SUFFIXES_HELD = 1_000_000
+BUCKET = 500_000  # suffixes that one task sorts at once
 SLOTS = 1 << 21  # of 64 bits
 COLUMNS = [f"w{k}" for k in range(DEPTH)]
 EXACT = "decimal(38,0)"
@@ -71,7 +72,7 @@ def _counted(batches: Iterator[tuple[str, np.ndarray]]) -> Iterator[pa.RecordBat
     for lang, keys in batches:
         held.setdefault(lang, []).append(keys)
         size += len(keys)
-        if size > HELD:
+        if size > WORDS_HELD:
             yield from flush()
             size = 0
     yield from flush()
@@ -179,7 +180,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                     none = pa.array(np.zeros(len(new), dtype=np.int64))
                     yield pa.RecordBatch.from_arrays([pa.array((new % np.uint64(buckets)).astype(np.int64)), pa.array(new.view(np.int64)), *[none] * DEPTH,
                                                       pa.array(texts)], ["bucket", *COLUMNS, "n", "text"])
-                if size > HELD:
+                if size > SUFFIXES_HELD:
                     yield collapse(held)
                     held, size = [], 0
         if held:
