@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import mix, shingles, slices, words
-from tillroll.llm.storage import stored, table
+from tillroll.llm.storage import stored, stored_lean, table
 
 PARTS = 3
 SKETCH = 4  # 64-bit integers
@@ -140,7 +140,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         needed = sets.join(_small(ends), "id", "left_semi")
         left = needed.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(value).alias("x"))
         right = needed.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(value).alias("y"))
-        pairs = stored(pairs.join(left, "a").join(right, "b").select(
+        pairs = stored_lean(pairs.join(left, "a").join(right, "b").select(
             "a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInPandas(keep, f"a {kind}, b {kind}"), "similar")
     return pairs
 
@@ -173,7 +173,7 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
     found = stored(buckets.select("id").distinct(), "candidates")
     if not found.head(1):
         return None
-    sets = stored(shingle_sets(docs.join(_small(found), "id", "left_semi"), size, {
+    sets = stored_lean(shingle_sets(docs.join(_small(found), "id", "left_semi"), size, {
         "parity": "binary", "sketch": "array<long>", "hashes": "array<long>"}), "candidate-sets")
     buckets = stored(buckets.join(sets.select("id", "n", "sketch"), "id").withColumn("component", F.col("id")), "buckets")
     components, pivots = None, PIVOTS
@@ -214,7 +214,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     ``id_col`` must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    keyed = stored(shingle_sets(texts, shingle_words, {"keys": "array<long>"}), "set-keys").select(
+    keyed = stored_lean(shingle_sets(texts, shingle_words, {"keys": "array<long>"}), "set-keys").select(
         "id", "n", F.col("keys")[0].alias("key_a"), F.col("keys")[1].alias("key_b"))
     key = ["n", "key_a", "key_b"]
     classes = stored(keyed.filter("n > 0").groupBy(*key).agg(F.min("id").alias("class")), "set-classes")
@@ -223,7 +223,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     ends = Window.partitionBy("signature").orderBy("id")
     rows = signed.select(F.explode("signatures").alias("signature"), "id").withColumn(
         "shared", F.lag("id").over(ends).isNotNull() | F.lead("id").over(ends).isNotNull())
-    shared = stored(rows.filter("shared").select("signature", "id"), "shared-signatures")
+    shared = stored_lean(rows.filter("shared").select("signature", "id"), "shared-signatures")
     buckets = stored(shared.join(shared.groupBy("id").count().filter("count > 1"), "id", "left_semi").select("signature", "id"), "buckets")
     components = _components_of(_distinct_buckets(buckets), texts, shingle_words, percent)
     members = keyed.join(classes, key, "left")

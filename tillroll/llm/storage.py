@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import store_root
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a table folder."""
@@ -24,6 +26,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_lean(df: DataFrame, purpose: str) -> DataFrame:
+    """``stored`` for steps in which Python reads long texts or sets: they come in batches of a few megabytes."""
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_BYTES)
+    conf.set(BATCH_BYTES, "8m")
+    try:
+        return stored(df, purpose)
+    finally:
+        conf.set(BATCH_BYTES, before)
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """Adds ``row_key``, an integer of its own for every row of ``df``, which is read from Parquet files.
 
