@@ -1,6 +1,7 @@
 """File naming against a plain loop, and invoice cleaning on replies made up for the test."""
 
 import json
+import os
 import random
 import tempfile
 from datetime import datetime
@@ -12,6 +13,7 @@ from tillroll.operators import documents as D
 from tillroll.operators import invoices as Inv
 from tillroll.plans.invoices import bulk_invoice_intake
 from tillroll.plans.stock import reverse_deliveries
+from tillroll.sources.run_store import RunStore
 
 
 def named_in_order(files):
@@ -78,14 +80,14 @@ def test_only_error_messages_are_overloaded(spark):
     assert {r["reply"]: r["outcome"] for r in Inv.parse_extractions(df).collect()} == cases
 
 
-def test_posting_writes_lines_and_stock(spark, small, scratch):
+def test_posting_writes_lines_and_stock(spark, data_dir, scratch):
     store = tempfile.mkdtemp(dir=scratch) + "/posted"
-    stock = bulk_invoice_intake(spark, small, store)
-    table = lambda name: spark.read.parquet(f"{store}/{name}")
+    stock = bulk_invoice_intake(spark, os.path.join(data_dir, "sf0.01"), store)
+    table = RunStore(spark, store).read
     assert table("deliveries").agg(F.sum("lines")).first()[0] == table("delivery_lines").count() > 0
     assert table("returns").count() > 0 and table("return_lines").count() > 0
     added = table("stock_movements").agg(F.sum("quantity")).first()[0]
-    opening = spark.read.parquet(f"{small}/stock_items.parquet").agg(F.sum("quantity")).first()[0]
+    opening = spark.read.parquet(f"{data_dir}/sf0.01/stock_items.parquet").agg(F.sum("quantity")).first()[0]
     assert stock.agg(F.sum("quantity")).first()[0] == opening + added
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import calendar
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,29 +229,32 @@ def invoice_lines(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("reply_id", "invoice_index", F.inline("clean_items"))
 
 
-def flag_duplicates(invoices: DataFrame, deliveries: DataFrame, returns: DataFrame) -> DataFrame:
-    """``duplicate``: a stored delivery (a stored return, for returns) or an earlier invoice
-    of the same run has the same loose supplier name, date and amount.
+def known_invoices(table: DataFrame, is_return: Column | bool, date_column: str) -> DataFrame:
+    """What duplicates are told by, of a stored table with ``supplier_name`` and ``amount``."""
+    return table.select((F.lit(is_return) if isinstance(is_return, bool) else is_return).alias("_ret"),
+                        match_key(F.col("supplier_name")).alias("_name"), F.col(date_column).alias("_date"), F.col("amount").alias("_amt"))
 
-    Amounts are in cents, so the 0.01 tolerance is equality and the test is an
-    equi-join on (kind, name key, date, amount).
+
+def flag_duplicates(invoices: DataFrame, *known: DataFrame, order: tuple[str, ...] = ("reply_id", "invoice_index"),
+                    within: tuple[str, ...] = ()) -> DataFrame:
+    """``duplicate``: one of the ``known_invoices`` or an earlier invoice of the same run has
+    the same kind, loose supplier name, date and amount.
+
+    Amounts are in cents, so the 0.01 tolerance is equality. ``order`` tells invoices apart and
+    says which are earlier; ``within`` names columns whose groups don't see each other. The
+    first of equal invoices is found by a partial aggregate and joined by ``order``, so no task
+    gets all invoices that lack a supplier, a date and a total.
     """
-    stored = (
-        deliveries.select(F.lit(False).alias("_ret"), match_key(F.col("supplier_name")).alias("_name"),
-                          F.col("delivery_date").alias("_date"), F.col("amount").alias("_amt"))
-        .unionByName(returns.select(F.lit(True).alias("_ret"), match_key(F.col("supplier_name")).alias("_name"),
-                                    F.col("return_date").alias("_date"), F.col("amount").alias("_amt")))
-        .distinct()
-        .withColumn("_stored", F.lit(True))
-    )
+    key = ["_ret", "_name", "_date", "_amt"]
     keyed = invoices.select("*", F.col("is_return").alias("_ret"), match_key(F.col("supplier_name")).alias("_name"),
                             F.col("invoice_date").alias("_date"), F.col("amount").alias("_amt"))
-    key = ["_ret", "_name", "_date", "_amt"]
-    earlier = F.row_number().over(Window.partitionBy(*key).orderBy("reply_id", "invoice_index")) > 1
+    firsts = keyed.groupBy(*key, *within).agg(F.min(F.struct(*order)).alias("_f")).select(
+        *[F.col("_f")[name].alias(name) for name in order], F.lit(True).alias("_first"))
+    stored = reduce(DataFrame.unionByName, known).distinct().withColumn("_stored", F.lit(True))
     return (
-        keyed.join(stored, key, "left")
-        .withColumn("duplicate", F.coalesce(F.col("_stored"), F.lit(False)) | earlier)
-        .drop(*key, "_stored")
+        keyed.join(stored, key, "left").join(firsts, list(order), "left")
+        .withColumn("duplicate", F.col("_stored").isNotNull() | F.col("_first").isNull())
+        .drop(*key, "_stored", "_first")
     )
 
 
@@ -281,13 +285,8 @@ def invoice_review(flagged: DataFrame) -> DataFrame:
                           "amount", status.alias("status"))
 
 
-def review_totals(review: DataFrame, batch_cols: list[str]) -> DataFrame:
-    """Per batch: counts by status and the total of non-duplicates (returns add positively)."""
-    return review.groupBy(*batch_cols).agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.count_if(F.col("status") == "new").alias("new"),
-        F.count_if(F.col("status") == "return").alias("returns"),
-        F.count_if(F.col("status") == "duplicate").alias("duplicates"),
-        F.coalesce(F.sum(F.when(F.col("status") != "duplicate", F.col("amount"))), F.lit(0))
-        .cast("decimal(28,2)").alias("total"),
-    )
+def review_totals(flagged: DataFrame, batch_cols: list[str]) -> DataFrame:
+    """Per batch: its invoices, how many are duplicates, and the total of the others (returns add positively)."""
+    return flagged.groupBy(*batch_cols).agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if("duplicate").alias("duplicates"),
+        F.coalesce(F.sum(F.when(~F.col("duplicate"), F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("total"))

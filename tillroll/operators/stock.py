@@ -103,33 +103,34 @@ def receivable_lines(lines: DataFrame) -> DataFrame:
     return lines.where((desc != "") & (F.col("quantity") > 0)).withColumn("_key", F.lower(desc))
 
 
-def receive_stock(items: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add delivered quantities; unmatched descriptions create title-cased items.
+def receipts(lines: DataFrame) -> DataFrame:
+    """What ``receivable_lines`` add per item name: ``added``, ``in_movements`` and the ``first`` line, by lowest line_id."""
+    first = F.struct(strip(F.col("description")).alias("description"), "unit")
+    return lines.groupBy("_key").agg(
+        F.sum("quantity").alias("added"), F.count(F.lit(1)).alias("in_movements"), F.min_by(first, "line_id").alias("first"))
+
+
+def add_receipts(items: DataFrame, received: DataFrame) -> DataFrame:
+    """Stock items after ``receipts``; names that are not tracked yet become title-cased items.
 
-    Returns (items after receiving, in/delivery movements). A created item takes the
-    stripped description and normalised unit of its lowest line_id.
+    A created item takes the description and normalised unit of its first line.
     """
-    rl = receivable_lines(lines)
     stock = items.select("item_id", "name", "unit", "quantity", F.lower("name").alias("_key"))
-    matched = rl.join(stock.select("_key", "item_id"), "_key", "left")
-    moves = matched.select(
+    return stock.join(received, "_key", "full").select(
+        F.coalesce(F.col("name"), title_case(F.col("first.description"))).alias("name"),
+        F.when(F.col("name").isNotNull(), F.col("unit")).otherwise(normalize_unit(F.col("first.unit"))).alias("unit"),
+        (F.coalesce(F.col("quantity"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).cast(BALANCE).alias("quantity"),
+        F.coalesce(F.col("in_movements"), F.lit(0)).cast("bigint").alias("in_movements"),
+        F.col("name").isNull().alias("created"), "_key")
+
+
+def receive_stock(items: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add delivered quantities; returns the items after receiving and one in/delivery movement per line."""
+    rl = receivable_lines(lines)
+    moves = rl.join(items.select(F.lower("name").alias("_key"), "item_id"), "_key", "left").select(
         "line_id", "delivery_id", "_key", "item_id", F.lit("in").alias("movement_type"),
         "quantity", F.lit("delivery").alias("source"), F.col("delivery_id").alias("source_id"))
-    per_key = matched.groupBy("_key").agg(
-        F.sum("quantity").alias("_added"), F.count(F.lit(1)).alias("in_movements"),
-        F.min_by(F.struct(strip(F.col("description")).alias("d"), F.col("unit").alias("u")), F.col("line_id"))
-        .alias("_first"),
-    )
-    out = stock.join(per_key, "_key", "full").select(
-        F.coalesce(F.col("name"), title_case(F.col("_first.d"))).alias("name"),
-        F.coalesce(F.col("unit"), normalize_unit(F.col("_first.u"))).alias("unit"),
-        (F.coalesce(F.col("quantity"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast(BALANCE)
-        .alias("quantity"),
-        F.coalesce(F.col("in_movements"), F.lit(0)).cast("bigint").alias("in_movements"),
-        F.col("name").isNull().alias("created"),
-        "_key",
-    )
-    return out, moves
+    return add_receipts(items, receipts(rl)), moves
 
 
 def sale_stock_deduction(items: DataFrame, sold: DataFrame) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import chat as Ch
 from tillroll.operators import invoices as Inv
-from tillroll.plans.invoices import AS_OF, post, process
+from tillroll.plans.invoices import AS_OF, clean, stored_invoices
+from tillroll.plans.posting import post_run
 from tillroll.session import store_root
-from tillroll.sources.tables import read_table, spread
+from tillroll.sources.tables import read_table, save_tables, spread
 
 
-def messages(spark: SparkSession, root: str) -> DataFrame:
-    return Ch.read_messages(read_table(spark, root, "chat_messages"))
+def messages(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
+    return Ch.read_messages(read_table(spark, root, f"{chat}_messages"))
 
 
-def classified(spark: SparkSession, root: str) -> DataFrame:
-    return Ch.classify_messages(messages(spark, root))
+def classified(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
+    return Ch.classify_messages(messages(spark, root, chat))
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -32,28 +33,32 @@ def batch_submissions(spark: SparkSession, root: str) -> DataFrame:
     return Ch.batch_submissions(classified(spark, root)).select("msg_seq", "sender", "batch_start")
 
 
-def chat_replies(spark: SparkSession, root: str) -> DataFrame:
-    """The latest invoice reading of each chat photo."""
-    replies = read_table(spark, root, "extractor_replies").where(
+# The chats, each with the table that holds the readings of its photos.
+READINGS = {"chat": "extractor_replies", "branch": "branch_replies"}
+
+
+def chat_replies(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
+    """The latest invoice reading of each photo of a chat."""
+    replies = read_table(spark, root, READINGS[chat]).where(
         F.col("msg_seq").isNotNull() & (F.col("requested") == "invoice"))
     latest = replies.groupBy("msg_seq", "media_index").agg(
-        F.max_by(F.struct(*replies.columns), F.col("attempt")).alias("r"))
+        F.max_by(F.struct(*replies.columns), F.struct("attempt", "reply_id")).alias("r"))
     return spread(latest.select("r.*"))
 
 
-def chat_invoices(spark: SparkSession, root: str) -> DataFrame:
+def chat_invoices(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
     """Invoices of chat photos; a message with an overloaded reading is discarded whole."""
     discarded = F.max(F.col("outcome") == "overloaded").over(Window.partitionBy("msg_seq"))
-    parsed = Inv.parse_extractions(chat_replies(spark, root)).withColumn("_discarded", discarded).where(
+    parsed = Inv.parse_extractions(chat_replies(spark, root, chat)).withColumn("_discarded", discarded).where(
         ~F.col("_discarded")).drop("_discarded")
     return Inv.normalize_invoices(Inv.invoice_objects(parsed))
 
 
-def corrected_invoices(spark: SparkSession, root: str) -> DataFrame:
+def corrected_invoices(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
     """Chat invoices with the corrections of their batch applied, fields re-normalised."""
-    cl = classified(spark, root)
+    cl = classified(spark, root, chat)
     batches = Ch.batch_submissions(cl)
-    inv = chat_invoices(spark, root)
+    inv = chat_invoices(spark, root, chat)
     fixed = Ch.apply_corrections(
         cl, batches, inv.select("msg_seq", "reply_id", "invoice_index", F.col("supplier_raw").alias("supplier_name"),
                                 "date_text", "invoice_number", "total_text"))
@@ -72,8 +77,8 @@ def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
         "invoice_number", "total_text")
 
 
-def approvals(spark: SparkSession, root: str) -> DataFrame:
-    cl = classified(spark, root)
+def approvals(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
+    cl = classified(spark, root, chat)
     return Ch.resolve_approvals(cl, Ch.batch_submissions(cl))
 
 
@@ -81,11 +86,11 @@ def resolve_approvals(spark: SparkSession, root: str) -> DataFrame:
     return approvals(spark, root).select("sender", "batch_start", "photos", "status", "resolved_at")
 
 
-def confirmed_intake(spark: SparkSession, root: str):
-    """Invoices of confirmed batches, cleaned and duplicate-checked."""
-    confirmed = approvals(spark, root).where(F.col("status") == "confirmed").select("sender", "batch_start")
-    inv = corrected_invoices(spark, root).join(confirmed, ["sender", "batch_start"], "left_semi")
-    return process(spark, root, inv, AS_OF)
+def confirmed_invoices(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
+    """Cleaned invoices of confirmed batches, with ``run_date``, the day of the confirm."""
+    confirmed = approvals(spark, root, chat).where(F.col("status") == "confirmed").select(
+        "sender", "batch_start", F.to_date("resolved_at").alias("run_date"))
+    return clean(corrected_invoices(spark, root, chat).join(confirmed, ["sender", "batch_start"]))
 
 
 def posting_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +99,8 @@ def posting_summary(spark: SparkSession, root: str) -> DataFrame:
     batches = Ch.batch_submissions(cl)
     confirmed = Ch.resolve_approvals(cl, batches).where(F.col("status") == "confirmed").select(
         "sender", "batch_start")
-    run = confirmed_intake(spark, root)
-    per_inv = run.flagged.groupBy("sender", "batch_start").agg(
+    read = save_tables(store_root(spark, "confirmed-invoices"), invoices=confirmed_invoices(spark, root).drop("inv"))["invoices"]
+    per_inv = Inv.flag_duplicates(read, *stored_invoices(spark, root)).groupBy("sender", "batch_start").agg(
         F.count_if(~F.col("duplicate")).alias("saved"), F.count_if(F.col("duplicate")).alias("skipped"),
         F.count(F.lit(1)).alias("invoices"))
     outcomes = Inv.parse_extractions(chat_replies(spark, root)).join(batches, "msg_seq").groupBy(
@@ -132,13 +137,13 @@ def submission_summary(spark: SparkSession, root: str) -> DataFrame:
         F.when(kept, F.col("first_flag")).alias("first_flag"))
 
 
-def chat_invoice_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Confirmed chat invoices posted as deliveries and returns, with delivered lines added to stock.
+def chat_invoice_intake(spark: SparkSession, root: str, store: str | None = None, run: str = "chat") -> DataFrame:
+    """Confirmed chat invoices posted as a run into ``store`` as deliveries and returns, with delivered lines added to stock.
 
     Returns one row per posted invoice: kind, supplier, description, date, amount and
     the lines it added to stock (0 for returns).
     """
-    saved = post(spark, root, confirmed_intake(spark, root), store or store_root(spark, "chat-invoices"))
+    saved = post_run(spark, root, store or store_root(spark, "chat-invoices"), run, confirmed_invoices(spark, root), stored_invoices(spark, root))
     deliveries, returns = saved["deliveries"], saved["returns"]
     received = saved["stock_movements"].groupBy("delivery_id.reply_id", "delivery_id.invoice_index").agg(
         F.count(F.lit(1)).alias("stock_lines"))

@@ -6,13 +6,12 @@ All reader replies of the folder are treated as one intake run, processed in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import invoices as Inv
-from tillroll.operators import stock as St
+from tillroll.operators.documents import read_documents
+from tillroll.plans.posting import post_run, stock_on_hand
 from tillroll.session import store_root
 from tillroll.sources.tables import read_table, save_tables, spread
 
@@ -27,25 +26,36 @@ def normalized(spark: SparkSession, root: str) -> DataFrame:
     return Inv.normalize_invoices(Inv.invoice_objects(parsed_replies(spark, root)))
 
 
-@dataclass
-class Intake:
-    invoices: DataFrame
-    flagged: DataFrame
+def clean(invoices: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Clean normalised invoices and repair their dates."""
+    return Inv.clean_invoice_fields(invoices).withColumn("invoice_date", Inv.repair_date(F.col("clean_date"), as_of))
+
+
+def cleaned(spark: SparkSession, root: str) -> DataFrame:
+    return clean(normalized(spark, root))
+
+
+def stored_invoices(spark: SparkSession, root: str, booked: bool = False) -> list[DataFrame]:
+    """What a new invoice can repeat: stored deliveries and returns, and invoices ``booked`` through another channel."""
+    known = [Inv.known_invoices(read_table(spark, root, "supplier_deliveries"), False, "delivery_date"),
+             Inv.known_invoices(read_table(spark, root, "supplier_returns"), True, "return_date")]
+    if booked:
+        known.append(Inv.known_invoices(read_table(spark, root, "booked_invoices"), F.col("kind") == "return", "invoice_date"))
+    return known
 
 
-def intake(spark: SparkSession, root: str, as_of=AS_OF, replies: DataFrame | None = None) -> Intake:
-    """Parse, clean, date-repair and duplicate-check every invoice of the replies."""
-    parsed = Inv.parse_extractions(replies if replies is not None else spread(read_table(spark, root, "extractor_replies")))
-    return process(spark, root, Inv.normalize_invoices(Inv.invoice_objects(parsed)), as_of)
+def flagged(spark: SparkSession, root: str) -> DataFrame:
+    """All invoices of the folder, read once, with ``duplicate``."""
+    read = save_tables(store_root(spark, "read-invoices"), invoices=cleaned(spark, root).drop("inv"))["invoices"]
+    return Inv.flag_duplicates(read, *stored_invoices(spark, root))
 
 
-def process(spark: SparkSession, root: str, inv: DataFrame, as_of=AS_OF) -> Intake:
-    """Clean, date-repair and duplicate-check normalised invoices."""
-    cleaned = Inv.clean_invoice_fields(inv).withColumn(
-        "invoice_date", Inv.repair_date(F.col("clean_date"), as_of))
-    flagged = Inv.flag_duplicates(cleaned, read_table(spark, root, "supplier_deliveries"),
-                                  read_table(spark, root, "supplier_returns"))
-    return Intake(cleaned, flagged)
+def upload_replies(spark: SparkSession, root: str) -> DataFrame:
+    """The last invoice reading of each landed image file, with the file's ``folder``."""
+    files = read_documents(read_table(spark, root, "document_files")).select("doc_id", "folder")
+    replies = read_table(spark, root, "extractor_replies").where("requested = 'invoice' AND doc_id IS NOT NULL")
+    last = replies.groupBy("doc_id").agg(F.max_by(F.struct(*replies.drop("doc_id").columns), F.struct("attempt", "reply_id")).alias("r"))
+    return spread(last.select("doc_id", "r.*")).join(files, "doc_id")
 
 
 def parse_extractions(spark: SparkSession, root: str) -> DataFrame:
@@ -65,56 +75,54 @@ def repair_invoice_dates(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 
 
 def clean_invoice_fields(spark: SparkSession, root: str) -> DataFrame:
-    run = intake(spark, root)
-    return run.invoices.select("reply_id", "invoice_index", "supplier_name", "is_return", "amount",
-                               "clean_date", "invoice_date", "clean_lines")
+    return cleaned(spark, root).select("reply_id", "invoice_index", "supplier_name", "is_return", "amount",
+                                       "clean_date", "invoice_date", "clean_lines")
 
 
 def flag_duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return intake(spark, root).flagged.select("reply_id", "invoice_index", "supplier_name", "invoice_date",
-                                              "amount", "is_return", "duplicate")
+    return flagged(spark, root).select("reply_id", "invoice_index", "supplier_name", "invoice_date",
+                                       "amount", "is_return", "duplicate")
 
 
-def post(spark: SparkSession, root: str, run: Intake, store: str, kinds: tuple[str, ...] = ("deliveries", "returns")) -> dict[str, DataFrame]:
-    """Write the new invoices of a run to ``store`` and return the written tables.
-
-    ``deliveries`` come with ``delivery_lines`` and the stock after receiving them
-    (``stock_items``, ``stock_movements``); ``returns`` come with ``return_lines``
-    and leave stock alone. The checked invoices are written first, so that no reply is
-    parsed again for each table.
-    """
-    checked = save_tables(store, checked_invoices=run.flagged.drop("inv"))["checked_invoices"]
-    new = checked.where(~F.col("duplicate"))
-    saved = {}
-    if "deliveries" in kinds:
-        saved |= save_tables(store, deliveries=Inv.post_deliveries(checked), delivery_lines=Inv.invoice_lines(new.where(~F.col("is_return"))))
-        received, moves = St.receive_stock(read_table(spark, root, "stock_items"), saved["delivery_lines"].select(
-            F.struct("reply_id", "invoice_index").alias("delivery_id"),
-            F.struct("reply_id", "invoice_index", "line_index").alias("line_id"), "description", "quantity", "unit"))
-        saved |= save_tables(store, stock_items=received, stock_movements=moves)
-    if "returns" in kinds:
-        saved |= save_tables(store, returns=Inv.post_returns(checked), return_lines=Inv.invoice_lines(new.where("is_return")))
-    return saved
-
-
-def post_deliveries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def post_deliveries(spark: SparkSession, root: str, store: str | None = None, run: str = "all") -> DataFrame:
+    """Post the deliveries of all readings as one ``run`` into ``store``, which earlier runs may have filled."""
     target = store or store_root(spark, "posted-deliveries")
-    return post(spark, root, intake(spark, root), target, ("deliveries",))["deliveries"].drop("lines")
+    return post_run(spark, root, target, run, cleaned(spark, root), stored_invoices(spark, root), ("deliveries",))["deliveries"].drop("lines")
 
 
-def post_returns(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    return post(spark, root, intake(spark, root), store or store_root(spark, "posted-returns"), ("returns",))["returns"]
+def post_returns(spark: SparkSession, root: str, store: str | None = None, run: str = "all") -> DataFrame:
+    """Post the returns of all readings as one ``run`` into ``store``; stock stays as it is."""
+    target = store or store_root(spark, "posted-returns")
+    return post_run(spark, root, target, run, cleaned(spark, root), stored_invoices(spark, root), ("returns",))["returns"]
 
 
 def invoice_review(spark: SparkSession, root: str) -> DataFrame:
-    return Inv.invoice_review(intake(spark, root).flagged)
+    return Inv.invoice_review(flagged(spark, root))
 
 
-def bulk_invoice_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def upload_batch_totals(spark: SparkSession, root: str) -> DataFrame:
+    """What saving each upload folder would add: files, invoices, duplicates, other documents, failures and the total.
+
+    Every folder is reviewed as a batch of its own, against stored and booked invoices; nothing is saved.
+    """
+    parsed = Inv.parse_extractions(upload_replies(spark, root))
+    files = parsed.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("outcome") == "not_invoice").alias("not_invoices"),
+        F.count_if(F.col("outcome").isin("error", "overloaded")).alias("failed"))
+    read = save_tables(store_root(spark, "uploaded-invoices"), invoices=clean(Inv.normalize_invoices(Inv.invoice_objects(parsed))).drop("inv"))["invoices"]
+    checked = Inv.flag_duplicates(read, *stored_invoices(spark, root, booked=True), order=("doc_id", "invoice_index"), within=("folder",))
+    totals = Inv.review_totals(checked, ["folder"])
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("invoices", "duplicates")]
+    return files.join(totals, "folder", "left").select(
+        "folder", "files", *counts, "not_invoices", "failed", F.coalesce("total", F.lit(0)).cast("decimal(28,2)").alias("total"))
+
+
+def bulk_invoice_intake(spark: SparkSession, root: str, store: str | None = None, run: str = "uploads") -> DataFrame:
     """Upload flow: post new deliveries and returns with their lines and add delivered lines to stock.
 
-    Returns the stock items after receiving the posted delivery lines.
+    Returns the stock items after all runs of ``store``.
     """
-    run = intake(spark, root, replies=spread(read_table(spark, root, "extractor_replies")).where(
-        F.col("doc_id").isNotNull()))
-    return post(spark, root, run, store or store_root(spark, "uploaded-invoices"))["stock_items"].drop("_key")
+    target = store or store_root(spark, "uploaded-invoices")
+    invoices = Inv.normalize_invoices(Inv.invoice_objects(Inv.parse_extractions(upload_replies(spark, root))))
+    post_run(spark, root, target, run, clean(invoices), stored_invoices(spark, root))
+    return stock_on_hand(spark, root, target).drop("_key")

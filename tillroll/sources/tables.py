@@ -53,6 +53,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("amount", MONEY), ("description", T.StringType()), ("invoice_number", T.StringType()),
         ("created_at", TS),
     ),
+    "booked_invoices": _schema(
+        ("booking_id", T.LongType()), ("kind", T.StringType()), ("supplier_name", T.StringType()),
+        ("invoice_date", T.DateType()), ("amount", MONEY), ("invoice_number", T.StringType()),
+    ),
     "capital_advances": _schema(
         ("advance_id", T.LongType()), ("supplier_name", T.StringType()), ("amount", MONEY),
         ("note", T.StringType()), ("advance_date", T.DateType()),
@@ -77,6 +81,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+SCHEMAS["branch_messages"] = SCHEMAS["chat_messages"]
+SCHEMAS["branch_replies"] = SCHEMAS["extractor_replies"]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``{root}/{name}.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -91,19 +99,6 @@ def save_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return saved
 
 
-class Tables:
-    """Lazy accessors for the tables of one folder: ``Tables(spark, root).pos_feed``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows over as many tasks as the setting ``tillroll.scan.partitions`` says, if it is set.
 
