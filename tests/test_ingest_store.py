@@ -1,33 +1,93 @@
-"""Replays and streamed runs of the ingestion store, on made-up sales."""
+"""Replays, failures and streamed runs of sales ingestion, on made-up sales."""
 
 import json
 import os
+import random
 import tempfile
+from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
-from tillroll.plans.ingest import ingest_batch
-from tillroll.streaming.sales_stream import ingest_sales_stream
+import pytest
+from pyspark.sql import functions as F
+
+from tillroll.plans.ingest import current_sales, ingest_batch, run_history, sales_totals, stock_after_sales
+from tillroll.sources.run_store import RunStore
 from tillroll.sources.tables import SCHEMAS
+from tillroll.streaming.sales_stream import ingest_sales_stream, run_stream
+
+TABLES = ("transactions", "transaction_items", "quarantine", "total_changes", "inventory_movements", "stock_changes")
 
 
-def feed(spark, numbers):
+def feed(spark, numbers, sale_id="S{}"):
     rows = [(n, 0, None, n, json.dumps({
-        "transaction_id": f"S{n}", "timestamp": f"2025-10-0{1 + n % 9}T10:00:00", "total": n, "items": [
-            {"name": "Tea", "unit_price": 1, "quantity": 1, "subtotal": 1}]})) for n in numbers]
+        "transaction_id": sale_id.format(n), "timestamp": f"2025-10-0{1 + n % 9}T10:00:00", "total": n, "items": [
+            {"name": "Tea", "unit_price": 1, "quantity": n % 5 + 1, "subtotal": 1}]})) for n in numbers]
     return spark.createDataFrame(rows, SCHEMAS["pos_feed"])
 
 
-def test_replay_with_the_stored_cursor_changes_nothing(spark, scratch):
+@pytest.fixture(scope="module")
+def stock(spark):
+    day = datetime(2025, 10, 1)
+    return spark.createDataFrame([(1, "tea", "kg", Decimal(50), Decimal(0), day), (2, "cups", "pcs", Decimal(3), Decimal(0), day)], SCHEMAS["stock_items"])
+
+
+def contents(spark, store):
+    read = {name: RunStore(spark, store).read(name) for name in TABLES}
+    counts = run_history(RunStore(spark, store)).drop("run_at")
+    return {name: Counter(map(str, df.collect())) for name, df in (*read.items(), ("runs", counts)) if df is not None}
+
+
+def state(spark, store, stock):
+    runs = RunStore(spark, store)
+    tables = current_sales(runs).drop("run", "ingested_at"), sales_totals(runs), stock_after_sales(runs, stock)
+    return [Counter(map(str, df.collect())) for df in tables]
+
+
+def test_replaying_any_run_changes_nothing(spark, scratch, stock):
+    store = tempfile.mkdtemp(dir=scratch)
+    days = {"2025-10-03 00:00:00": range(1, 4), "2025-10-05 00:00:00": range(2, 8), "2025-10-09 00:00:00": range(8, 9)}
+    for at, numbers in days.items():
+        ingest_batch(spark, feed(spark, numbers), store, at, stock_items=stock)
+    before = contents(spark, store)
+    for at, numbers in days.items():
+        ingest_batch(spark, feed(spark, numbers), store, at, stock_items=stock)
+        assert contents(spark, store) == before
+
+
+def test_a_failing_run_is_logged_and_stores_nothing(spark, scratch, stock):
     store = tempfile.mkdtemp(dir=scratch)
-    read = lambda name: sorted(map(str, spark.read.parquet(f"{store}/{name}").collect()))
-    ingest_batch(spark, feed(spark, range(1, 4)), store)
-    before = {name: read(name) for name in ("transactions", "transaction_items", "pipeline_runs", "cursor_state")}
-    ingest_batch(spark, feed(spark, range(1, 4)), store)
-    assert {name: read(name) for name in before} == before
+    ingest_batch(spark, feed(spark, range(1, 4)), store, run_id="1", stock_items=stock)
+    before = state(spark, store, stock)
+    with pytest.raises(Exception, match="disk full"):
+        broken = feed(spark, range(4, 9)).withColumn("payload", F.raise_error(F.lit("disk full")).cast("string"))
+        ingest_batch(spark, broken, store, run_id="2", cursor=None)
+    log = {row["run"]: row for row in run_history(RunStore(spark, store)).collect()}
+    assert (log["1"]["status"], log["1"]["inserted"], log["1"]["error_msg"]) == ("success", 3, None)
+    assert log["2"]["status"] == "error" and "disk full" in log["2"]["error_msg"]
+    assert state(spark, store, stock) == before
+
+
+def test_files_in_any_order_give_the_batch_result(spark, scratch, stock):
+    numbers = list(range(60))
+    shared_ids = feed(spark, numbers).withColumn("payload", F.regexp_replace("payload", r'"S(\d*)\d"', '"S$1"'))
+    whole = tempfile.mkdtemp(dir=scratch)
+    ingest_batch(spark, shared_ids, whole, cursor=None, stock_items=stock)
+    random.Random(3).shuffle(numbers)
+    parts = tempfile.mkdtemp(dir=scratch)
+    for k in range(3):
+        ingest_batch(spark, shared_ids.where(F.col("feed_row").isin(numbers[20 * k:20 * k + 20])), parts, run_id=f"{k}", cursor=None, stock_items=stock)
+    assert state(spark, parts, stock) == state(spark, whole, stock)
+    assert RunStore(spark, parts).read("accepted_sales").where("replaced_row IS NOT NULL").count() > 0
+    quarantined = RunStore(spark, parts).read("quarantine").select("feed_row").distinct().count()
+    assert quarantined + current_sales(RunStore(spark, parts)).count() == 60
 
 
-def test_stream_reads_a_folder_of_part_files(spark, scratch, small):
-    root = tempfile.mkdtemp(dir=scratch)
+def test_stream_reads_a_folder_of_part_files_and_goes_on_after_a_stop(spark, scratch, small, stock):
+    root, store = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
     spark.read.parquet(os.path.join(small, "stock_items.parquet")).write.parquet(f"{root}/stock_items.parquet")
-    feed(spark, range(1, 9)).repartition(3).write.parquet(f"{root}/pos_feed.parquet")
-    stored = ingest_sales_stream(spark, root, tempfile.mkdtemp(dir=scratch))
+    feed(spark, range(5, 9)).repartition(2).write.parquet(f"{root}/pos_feed.parquet")
+    run_stream(spark, root, store)
+    feed(spark, range(1, 7)).write.mode("append").parquet(f"{root}/pos_feed.parquet")
+    stored = ingest_sales_stream(spark, root, store)
     assert sorted(row["transaction_id"] for row in stored.collect()) == [f"S{n}" for n in range(1, 9)]

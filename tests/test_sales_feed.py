@@ -43,6 +43,7 @@ CASES = [
     ("missing total", sale(total=KeyError), "missing_total"),
     ("missing items", sale(items=KeyError), "missing_items"),
     ("negative total", sale(total=-10), "bad_total"),
+    ("total out of range", sale(total=10**17), "bad_total"),
     ("total as text", sale(total="18.60"), "bad_total"),
     ("total boolean", sale(total=True), "bad_total"),
     ("zero total", sale(total=0), None),

@@ -15,8 +15,6 @@ from tillroll.functions import jsonv
 from tillroll.functions.dates import iso_local, offset_seconds
 from tillroll.functions.text import blank_to_null, strip
 
-# The sale record as sent. Types are checked against the JSON itself, because a
-# quantity of 2.0 or "2" must fail where 2 passes.
 # Rejection reasons, in the order they are tested.
 REASONS = (
     "not_json", "missing_id", "missing_timestamp", "missing_total", "missing_items",
@@ -79,7 +77,7 @@ def validate_sales(parsed: DataFrame) -> DataFrame:
     """Add the normalised sale, its valid items and the first failing ``reason`` (null when valid).
 
     Required: transaction_id, timestamp, total and items present; total a JSON number
-    >= 0; timestamp ISO; items a non-empty list with at least one item whose price is
+    >= 0 within the range that is stored; timestamp ISO; items a non-empty list with at least one item whose price is
     a number >= 0 (or absent) and whose quantity is an integer > 0, both within the range
     that is stored. Id and server are
     stripped, the method stripped and lower-cased, blanks become null, the total is
@@ -114,7 +112,8 @@ def validate_sales(parsed: DataFrame) -> DataFrame:
         .when(F.col("_timestamp").isNull(), "missing_timestamp")
         .when(F.col("_total").isNull(), "missing_total")
         .when(F.col("_items").isNull(), "missing_items")
-        .when(~_is_number_type(total_t) | (F.try_variant_get(F.col("_total"), "$", "double") < 0), "bad_total")
+        .when(~_is_number_type(total_t) | (F.try_variant_get(F.col("_total"), "$", "double") < 0)
+              | F.try_variant_get(F.col("_total"), "$", "decimal(18,2)").isNull(), "bad_total")
         .when(F.col("_ts_local").isNull(), "bad_timestamp")
         .when(F.col("_all_items").isNull() | (F.size("_all_items") == 0), "bad_items")
         .when(F.size("_valid_items") == 0, "no_valid_item")
@@ -176,13 +175,13 @@ def stored_sales(winners: DataFrame, ingested_at) -> DataFrame:
     return winners.select(*STORED_SALE_COLUMNS, at.alias("ingested_at"))
 
 
-def sale_items(winners: DataFrame, with_timestamp: bool = False) -> DataFrame:
-    """One row per valid item of each winning sale, with the sale's month (and timestamp if asked)."""
-    extra = ["timestamp"] if with_timestamp else []
+def sale_items(winners: DataFrame, *extra: str) -> DataFrame:
+    """One row per valid item of each winning sale, with the sale's month and its ``extra`` columns."""
     return winners.select(
         "transaction_id", F.trunc(F.to_date("timestamp"), "month").alias("month"),
         F.explode("items").alias("it"), *extra,
-    ).select(*extra,
+    ).select(
+        *extra,
         "transaction_id",
         F.col("it.item_index").alias("item_index"),
         F.col("it.item_name").alias("item_name"),

@@ -63,7 +63,7 @@ def stock_ledger(spark: SparkSession, root: str, store: str | None = None) -> Da
     """Writes the movement log, with the balance after each change, and the final balances to ``store``."""
     from tillroll.operators.sales_feed import sale_items
 
-    sold = sale_items(load_sales(spark, root).winners, with_timestamp=True)
+    sold = sale_items(load_sales(spark, root).winners, "timestamp")
     target = store or store_root(spark, "stock-ledger")
     final, moves = St.stock_ledger(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"),
                                _t(spark, root, "supplier_deliveries"), sold, _t(spark, root, "stock_adjustments"))

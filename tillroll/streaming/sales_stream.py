@@ -1,11 +1,9 @@
 """Continuous sales ingestion with Structured Streaming.
 
-The landed feed is read as a file stream; each micro-batch runs the batch ingestion
-job (``plans.ingest.ingest_batch``) under a run id derived from the batch id. A
-replayed batch after a restart therefore overwrites its own partitions, compares
-only with earlier batches and deducts no stock twice; the checkpoint makes the
-source restart where it stopped. Live daily and hourly totals are refreshed for
-the dates a batch touched, so a late sale updates its own day.
+The landed feed is read as a file stream; each micro-batch is a run of the batch ingestion
+job (``plans.ingest.ingest_batch``) named after the batch. A batch that is replayed after a
+restart is the same run again, so nothing is stored or deducted twice, and files may come in
+any order. Each run notes what it changes in the hourly totals, late sales included.
 """
 
 from __future__ import annotations
@@ -13,10 +11,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.plans.ingest import ingest_batch
+from tillroll.plans.ingest import current_sales, ingest_batch, sales_totals
 from tillroll.session import store_root
+from tillroll.sources.run_store import RunStore
 from tillroll.sources.tables import SCHEMAS, read_table
 
 
@@ -27,30 +25,16 @@ def feed_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> Dat
     )
 
 
-def refresh_totals(spark: SparkSession, store: str, dates: DataFrame) -> None:
-    """Recompute day revenue and hourly counts for the given dates from every stored sale."""
-    sales = spark.read.parquet(f"{store}/transactions").withColumn("date", F.to_date("timestamp"))
-    touched = sales.join(dates.distinct(), "date", "left_semi")
-    hourly = touched.groupBy("date", F.hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("sales"))
-    daily = touched.groupBy("date").agg(F.sum("total").cast("decimal(28,2)").alias("revenue"),
-                                        F.count(F.lit(1)).alias("day_sales"))
-    (hourly.join(daily, "date").select("date", "hour", "revenue", "sales", "day_sales")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-     .parquet(f"{store}/live_totals"))
-
-
-def run_stream(spark: SparkSession, root: str, store: str, live_totals: bool = False) -> None:
+def run_stream(spark: SparkSession, root: str, store: str, files_per_batch: int = 1) -> None:
     """Consume everything landed so far (``availableNow``) and stop; safe to call again."""
     stock = read_table(spark, root, "stock_items")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = ingest_batch(spark, batch, store, run_at=datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None), cursor=None,
-                              stock_items=stock, run_id=f"batch-{batch_id:010d}")
-        if live_totals:
-            refresh_totals(spark, store, stored.select(F.to_date("timestamp").alias("date")))
+        now = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+        ingest_batch(spark, batch, store, run_at=now, cursor=None, stock_items=stock, run_id=f"batch-{batch_id:010d}")
 
     query = (
-        feed_stream(spark, root).writeStream.foreachBatch(each_batch)
+        feed_stream(spark, root, files_per_batch).writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{store}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -59,12 +43,14 @@ def run_stream(spark: SparkSession, root: str, store: str, live_totals: bool = F
 
 
 def ingest_sales_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored sales after streaming the feed of a folder into ``store``."""
     target = store or store_root(spark, "sales-stream")
     run_stream(spark, root, target)
-    return spark.read.parquet(f"{target}/transactions").drop("run", "month")
+    return current_sales(RunStore(spark, target)).drop("feed_row", "run", "month")
 
 
 def live_sales_totals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Revenue per day and sales per hour after streaming the feed of a folder into ``store``."""
     target = store or store_root(spark, "live-totals")
-    run_stream(spark, root, target, live_totals=True)
-    return spark.read.parquet(f"{target}/live_totals").select("date", "hour", "revenue", "sales", "day_sales")
+    run_stream(spark, root, target)
+    return sales_totals(RunStore(spark, target))
