@@ -4,9 +4,9 @@ A sender's photos form approval batches anchored at the batch's first photo: a
 photo joins while it is less than ``window`` after that first photo and no confirm
 or cancel came in between. The fold is sequential, but it only ever spans one
 *burst*: a confirm or cancel always closes the batch, and a photo arriving
-``window`` or more after the previous photo cannot join it. Bursts are found with
-windows over each sender's ordered messages (a sort that spills, never a
-collection), and each burst's photos are folded with ``aggregate`` inside the JVM.
+``window`` or more after the previous photo cannot join it. Bursts are found day by
+day, with the end of earlier days carried forward, so a sender with very many messages
+is spread over tasks; each burst's photos are folded with ``aggregate`` inside the JVM.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip
+from tillroll.operators.ranking import running_sum
 
 # Whole-message replies, compared lower-cased, that confirm or cancel a batch.
 CONFIRM_WORDS = ["yes", "ναι", "nai", "✅", "y", "confirm", "ok", "okay", "ок"]
@@ -68,36 +69,50 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ).drop("_field", "_value")
 
 
+ORDER = ["received_at", "msg_seq"]
+DAY = "to_date(received_at)"
+
+
 def _segments(classified: DataFrame) -> DataFrame:
     """Add ``seg``: the number of confirms and cancels the sender sent up to this message."""
-    w = Window.partitionBy("sender").orderBy("received_at", "msg_seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    resets = F.sum(F.col("kind").isin("confirm", "cancel").cast("int")).over(w)
-    return classified.withColumn("seg", resets)
+    return running_sum(classified, F.col("kind").isin("confirm", "cancel"), "sender", ORDER, F.expr(DAY), "seg")
+
+
+def _bursts(photos: DataFrame, window_seconds: int) -> DataFrame:
+    """Number each sender's bursts: a burst ends with its segment or before a photo ``window_seconds`` after the last one.
+
+    The photo before the first one of a day is the last one of an earlier day.
+    """
+    place = F.struct("received_at", "msg_seq", "seg")
+    daily = Window.partitionBy("sender", "_day").orderBy(*ORDER)
+    earlier = Window.partitionBy("sender").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    dated = photos.withColumn("_day", F.expr(DAY))
+    last = dated.groupBy("sender", "_day").agg(F.max(place).alias("_last")).select(
+        "sender", "_day", F.max("_last").over(earlier).alias("_earlier"))
+    known = dated.withColumn("_photo_before", F.lag(place).over(daily)).join(last, ["sender", "_day"]).withColumn(
+        "_photo_before", F.coalesce("_photo_before", "_earlier"))
+    joins = (F.col("_photo_before.seg") == F.col("seg")) & (
+        F.col("received_at") < F.timestamp_add("SECOND", F.lit(window_seconds), F.col("_photo_before.received_at")))
+    return running_sum(known, ~F.coalesce(joins, F.lit(False)), "sender", ORDER, F.col("_day"), "burst")
 
 
 def batch_submissions(classified: DataFrame, window_seconds: int = 180) -> DataFrame:
-    """Assign each photo message to its approval batch: (sender, batch_start, seg)."""
+    """Assign each photo message to its approval batch: (sender, batch_start, seg) and the batch's ``first_photo``."""
     photos = _segments(classified).where(F.col("kind") == "media")
-    w = Window.partitionBy("sender", "seg").orderBy("received_at", "msg_seq")
-    gap = F.timestamp_diff("SECOND", F.lag("received_at").over(w), F.col("received_at"))
-    opens = F.coalesce(gap >= window_seconds, F.lit(True)).cast("int")
-    bursts = photos.withColumn("_open", opens).withColumn(
-        "burst", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    grouped = bursts.groupBy("sender", "seg", "burst").agg(
+    grouped = _bursts(photos, window_seconds).groupBy("sender", "seg", "burst").agg(
         F.sort_array(F.collect_list(F.struct("received_at", "msg_seq"))).alias("photos"))
-    init = F.struct(F.lit(None).cast("timestamp_ntz").alias("start"),
-                    F.array().cast("array<struct<msg_seq:bigint,batch_start:timestamp_ntz>>").alias("out"))
+    init = F.struct(F.lit(None).cast("struct<received_at:timestamp_ntz,msg_seq:bigint>").alias("first"), F.array().cast(
+        "array<struct<msg_seq:bigint,batch_start:timestamp_ntz,first_photo:bigint>>").alias("out"))
 
     def step(acc: Column, x: Column) -> Column:
-        fresh = acc["start"].isNull() | (x["received_at"] >= F.timestamp_add("SECOND", F.lit(window_seconds),
-                                                                            acc["start"]))
-        start = F.when(fresh, x["received_at"]).otherwise(acc["start"])
-        return F.struct(start.alias("start"), F.concat(acc["out"], F.array(F.struct(
-            x["msg_seq"].alias("msg_seq"), start.alias("batch_start")))).alias("out"))
+        fresh = acc["first"].isNull() | (x["received_at"] >= F.timestamp_add("SECOND", F.lit(window_seconds),
+                                                                            acc["first"]["received_at"]))
+        first = F.when(fresh, x).otherwise(acc["first"])
+        return F.struct(first.alias("first"), F.concat(acc["out"], F.array(F.struct(
+            x["msg_seq"].alias("msg_seq"), first["received_at"].alias("batch_start"), first["msg_seq"].alias("first_photo")))).alias("out"))
 
     folded = grouped.select("sender", "seg", F.inline(F.aggregate("photos", init, step)["out"]))
-    return folded.select("msg_seq", "sender", "batch_start", "seg")
+    return folded.select("msg_seq", "sender", "batch_start", "seg", "first_photo")
 
 
 def resolve_approvals(classified: DataFrame, batches: DataFrame) -> DataFrame:
@@ -108,23 +123,21 @@ def resolve_approvals(classified: DataFrame, batches: DataFrame) -> DataFrame:
     earlier batches of a segment were replaced by a newer photo and are ``superseded``.
     Replies with no open batch do nothing.
     """
-    per_batch = batches.groupBy("sender", "seg", "batch_start").agg(
-        F.count(F.lit(1)).alias("photos"), F.max("msg_seq").alias("last_photo"))
-    last_in_seg = F.max("batch_start").over(Window.partitionBy("sender", "seg"))
+    per_batch = batches.groupBy("sender", "seg", "batch_start", "first_photo").agg(F.count(F.lit(1)).alias("photos"))
+    last = per_batch.groupBy("sender", "seg").agg(F.max(F.struct("batch_start", "first_photo")).alias("_last"))
     closers = _segments(classified).where(F.col("kind").isin("confirm", "cancel")).select(
-        "sender", (F.col("seg") - 1).alias("seg"), F.col("kind").alias("_closer"),
-        F.col("received_at").alias("_closed_at"), F.col("msg_seq").alias("_closer_seq"))
+        "sender", (F.col("seg") - 1).alias("seg"), F.col("kind").alias("_closer"), F.col("received_at").alias("_closed_at"))
+    is_last = F.struct("batch_start", "first_photo") == F.col("_last")
     status = (
-        F.when(F.col("batch_start") < F.col("_last"), "superseded")
+        F.when(~is_last, "superseded")
         .when(F.col("_closer") == "confirm", "confirmed")
         .when(F.col("_closer") == "cancel", "cancelled")
         .otherwise("open")
     )
     return (
-        per_batch.withColumn("_last", last_in_seg)
+        per_batch.join(last, ["sender", "seg"])
         .join(closers, ["sender", "seg"], "left")
-        .select("sender", "seg", "batch_start", "photos", status.alias("status"),
-                F.when(F.col("batch_start") == F.col("_last"), F.col("_closed_at")).alias("resolved_at"))
+        .select("sender", "seg", "batch_start", "first_photo", "photos", status.alias("status"), F.when(is_last, F.col("_closed_at")).alias("resolved_at"))
     )
 
 

@@ -24,3 +24,18 @@ def with_positions(df: DataFrame, *order: Column | str, name: str = "position")
     starts = written.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     return written.join(F.broadcast(starts), "_range").withColumn(
         name, F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1).drop("_range", "_place", "_before")
+
+
+def running_sum(df: DataFrame, value: Column, key: str, order: list[str], chunk: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the rows of ``key`` up to this one, in ``order``.
+
+    ``chunk`` never falls as the order advances. Chunks are summed side by side and their
+    totals carried forward, so a key may have more rows than a task can hold.
+    """
+    cut = df.withColumn("_chunk", chunk).withColumn("_value", value.cast("bigint"))
+    here = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(key, "_chunk").agg(F.sum("_value").alias("_total")).select(
+        key, "_chunk", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    return cut.withColumn(name, F.sum("_value").over(here)).join(totals, [key, "_chunk"]).withColumn(
+        name, F.col(name) + F.col("_before")).drop("_chunk", "_value", "_before")
