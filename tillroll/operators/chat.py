@@ -75,7 +75,7 @@ DAY = "to_date(received_at)"
 
 def _segments(classified: DataFrame) -> DataFrame:
     """Add ``seg``: the number of confirms and cancels the sender sent up to this message."""
-    return running_sum(classified, F.col("kind").isin("confirm", "cancel"), "sender", ORDER, F.expr(DAY), "seg")
+    return running_sum(classified, F.col("kind").isin("confirm", "cancel").cast("int"), "sender", ORDER, F.expr(DAY), "seg")
 
 
 def _bursts(photos: DataFrame, window_seconds: int) -> DataFrame:
@@ -93,7 +93,7 @@ def _bursts(photos: DataFrame, window_seconds: int) -> DataFrame:
         "_photo_before", F.coalesce("_photo_before", "_earlier"))
     joins = (F.col("_photo_before.seg") == F.col("seg")) & (
         F.col("received_at") < F.timestamp_add("SECOND", F.lit(window_seconds), F.col("_photo_before.received_at")))
-    return running_sum(known, ~F.coalesce(joins, F.lit(False)), "sender", ORDER, F.col("_day"), "burst")
+    return running_sum(known, F.when(joins, 0).otherwise(1), "sender", ORDER, F.col("_day"), "burst")
 
 
 def batch_submissions(classified: DataFrame, window_seconds: int = 180) -> DataFrame:

@@ -9,11 +9,13 @@ those month rows only.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip, title_case
+from tillroll.operators.ranking import with_positions
 
 MONEY_SUM = "decimal(28,2)"
 PNL = "decimal(28,4)"
@@ -139,18 +141,12 @@ def expense_ratio(monthly_revenue: DataFrame, expenses: DataFrame, limit: float
 
 def list_records(employees: DataFrame, expenses: DataFrame) -> DataFrame:
     """Staff by salary and expenses by month then amount, as one listing table."""
-    staff_rank = Window.orderBy(F.col("monthly_salary").desc(), F.col("name").asc())
-    staff = active_staff(employees).select(
-        F.lit("staff").alias("listing"), F.row_number().over(staff_rank).alias("position"),
-        F.col("name").alias("label"), F.lit(None).cast("date").alias("month"),
-        F.col("monthly_salary").alias("amount"),
-    )
-    exp_rank = Window.orderBy(F.col("month").desc(), F.col("amount").desc(), F.col("description").asc())
-    exp = expenses.select(
-        F.lit("expenses").alias("listing"), F.row_number().over(exp_rank).alias("position"),
-        F.col("description").alias("label"), "month", "amount",
-    )
-    return staff.unionByName(exp)
+    staff = with_positions(active_staff(employees).select("name", "monthly_salary"), F.desc("monthly_salary"), F.asc("name")).select(
+        F.lit("staff").alias("listing"), F.col("position").cast("int"), F.col("name").alias("label"),
+        F.lit(None).cast("date").alias("month"), F.col("monthly_salary").alias("amount"))
+    costs = with_positions(expenses.select("description", "month", "amount"), F.desc("month"), F.desc("amount"), F.asc("description"))
+    return staff.unionByName(costs.select(
+        F.lit("expenses").alias("listing"), F.col("position").cast("int"), F.col("description").alias("label"), "month", "amount"))
 
 
 def reportable_months(monthly_revenue: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -189,6 +185,24 @@ def monthly_pnl(monthly_revenue: DataFrame, employees: DataFrame, expenses: Data
     ).select("*", margin(F.col("gross")).alias("gross_margin_pct"), margin(F.col("net")).alias("net_margin_pct"))
 
 
+def cost_of_goods_check(monthly_revenue: DataFrame, deliveries: DataFrame, returns: DataFrame, cogs_rate=0.30) -> DataFrame:
+    """Per month: cost of goods at the flat rate beside what was bought from suppliers less what went back.
+
+    A month is listed if it has sales, a delivery or a return; the percentage is null without revenue.
+    """
+    def monthly(df: DataFrame, date_column: str, name: str) -> DataFrame:
+        return df.groupBy(F.trunc(date_column, "month").alias("month")).agg(F.sum("amount").cast(MONEY_SUM).alias(name))
+
+    sums = {"revenue": monthly_revenue.select("month", "revenue"), "purchases": monthly(deliveries, "delivery_date", "purchases"),
+            "returned": monthly(returns, "return_date", "returned")}
+    months = reduce(lambda a, b: a.join(b, "month", "full"), sums.values())
+    known = months.select("month", *[F.coalesce(name, F.lit(0)).cast(MONEY_SUM).alias(name) for name in sums])
+    assumed, actual = (F.col("revenue") * _rate(cogs_rate)).cast(PNL), (F.col("purchases") - F.col("returned")).cast(MONEY_SUM)
+    return known.select(
+        "*", assumed.alias("assumed_cogs"), actual.alias("actual_cogs"), (actual - assumed).cast(PNL).alias("gap"),
+        (actual.cast("double") / F.nullif(F.col("revenue").cast("double"), F.lit(0.0)) * 100.0).alias("actual_pct"))
+
+
 def cumulative_pnl(pnl: DataFrame) -> DataFrame:
     """Running total of net profit in month order."""
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)

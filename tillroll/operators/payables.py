@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import blank_to_null, match_key, strip, strip_lower_key, title_case
+from tillroll.operators.documents import alias_key
+from tillroll.operators.ranking import running_sum
+from tillroll.operators.stock import normalize_unit
 
 MONEY_SUM = "decimal(28,2)"
 BUCKETS = ("0-30", "31-60", "61-90", "90+")
@@ -20,6 +23,11 @@ def _zero() -> F.Column:
     return F.lit(0).cast(MONEY_SUM)
 
 
+def _in_month(date_column: str, month: F.Column) -> F.Column:
+    """The date lies in the month that starts with ``month``; a range, so that the scan can skip other months."""
+    return (F.col(date_column) >= month) & (F.col(date_column) < F.add_months(month, 1))
+
+
 def add_deliveries(deliveries: DataFrame, entries: DataFrame) -> DataFrame:
     """Append form entries with a non-blank supplier and amount > 0, unpaid."""
     name = strip(F.col("supplier_name"))
@@ -133,7 +141,7 @@ def payables_kpis(balances: DataFrame, deliveries: DataFrame, as_of) -> DataFram
     b = balances.agg(
         F.coalesce(F.sum("outstanding"), _zero()).cast(MONEY_SUM).alias("total_outstanding"),
         F.count_if(F.col("outstanding") > 0).alias("suppliers_owed"))
-    spend = deliveries.where(F.trunc("delivery_date", "month") == month).agg(
+    spend = deliveries.where(_in_month("delivery_date", month)).agg(
         F.coalesce(F.sum("amount"), _zero()).cast(MONEY_SUM).alias("month_spend"))
     return b.crossJoin(F.broadcast(spend)).select("total_outstanding", "month_spend", "suppliers_owed")
 
@@ -168,7 +176,7 @@ def supplier_statement(deliveries: DataFrame, returns: DataFrame, advances: Data
                        supplier: str, month) -> DataFrame:
     """One supplier's deliveries in a month, all its returns and advances, plus all-time totals."""
     m = F.lit(month).cast("date")
-    d = deliveries.where((F.col("supplier_name") == supplier) & (F.trunc("delivery_date", "month") == m)).select(
+    d = deliveries.where((F.col("supplier_name") == supplier) & _in_month("delivery_date", m)).select(
         F.lit("delivery").alias("kind"), F.col("delivery_id").alias("id"),
         F.col("delivery_date").alias("entry_date"), F.col("amount").cast(MONEY_SUM).alias("amount"))
     r = returns.where(F.col("supplier_name") == supplier).select(
@@ -237,3 +245,37 @@ def supplier_month_matrix(deliveries: DataFrame) -> DataFrame:
         .drop("_g")
     )
     return dense.unionByName(totals)
+
+
+def purchase_price_changes(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Delivered lines whose unit price differs from the last one of the same supplier, item and unit.
+
+    Suppliers and items are compared stripped and in lower case. Lines without a price, a
+    description or a stored delivery are passed over; quantities do not matter.
+    """
+    named = lines.where("unit_price IS NOT NULL").select(
+        "line_id", "delivery_id", strip_lower_key(F.col("description")).alias("item"), normalize_unit(F.col("unit")).alias("unit"), "unit_price")
+    bought = named.where("item != ''").join(deliveries.select(
+        "delivery_id", strip_lower_key(F.col("supplier_name")).alias("supplier"), "delivery_date", "created_at"), "delivery_id")
+    order = Window.partitionBy("supplier", "item", "unit").orderBy("created_at", "delivery_id", "line_id")
+    before = F.col("previous_price").cast("double")
+    return bought.withColumn("previous_price", F.lag("unit_price").over(order)).where("unit_price != previous_price").select(
+        "line_id", "supplier", "item", "unit", "delivery_date", "previous_price", "unit_price",
+        ((F.col("unit_price") - F.col("previous_price")).cast("double") / F.nullif(before, F.lit(0.0)) * 100.0).alias("change_pct"))
+
+
+def allocate_credits(deliveries: DataFrame, returns: DataFrame, advances: DataFrame) -> DataFrame:
+    """What is really open on each unpaid delivery once returns and advances are set off, oldest deliveries first.
+
+    Suppliers are told apart by ``alias_key``. Their deliveries are summed month by month, so a
+    large supplier is spread over tasks. Amounts of zero or less take no part.
+    """
+    supplier = alias_key(F.col("supplier_name")).alias("supplier")
+    credit = returns.where("amount > 0").select(supplier, "amount").unionByName(advances.select(supplier, "amount")).groupBy("supplier").agg(
+        F.sum("amount").alias("_credit"))
+    unpaid = deliveries.where("NOT paid AND amount > 0").select("delivery_id", supplier, "delivery_date", "amount")
+    due = running_sum(unpaid, F.col("amount"), "supplier", ["delivery_date", "delivery_id"], F.trunc("delivery_date", "month"), "_due")
+    left = F.coalesce("_credit", F.lit(0)) - (F.col("_due") - F.col("amount"))
+    credited = F.greatest(F.least(F.col("amount"), left), F.lit(0)).cast(MONEY_SUM)
+    return due.join(credit, "supplier", "left").select(
+        "delivery_id", "supplier", "delivery_date", "amount", credited.alias("credited"), (F.col("amount") - credited).cast(MONEY_SUM).alias("open_amount"))

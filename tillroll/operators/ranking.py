@@ -32,7 +32,7 @@ def running_sum(df: DataFrame, value: Column, key: str, order: list[str], chunk:
     ``chunk`` never falls as the order advances. Chunks are summed side by side and their
     totals carried forward, so a key may have more rows than a task can hold.
     """
-    cut = df.withColumn("_chunk", chunk).withColumn("_value", value.cast("bigint"))
+    cut = df.withColumn("_chunk", chunk).withColumn("_value", value)
     here = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(key, "_chunk").agg(F.sum("_value").alias("_total")).select(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import strip
+
 REVENUE = "decimal(28,2)"
 
 
@@ -168,3 +170,24 @@ def top_server(sales: DataFrame) -> DataFrame:
         .orderBy(F.col("sales").desc(), F.col("server").asc())
         .limit(1)
     )
+
+
+def items_sold_together(sales: DataFrame) -> DataFrame:
+    """Pairs of menu items on one sale: how often, and how much more often than chance (``lift``).
+
+    ``sales`` has the nested ``items`` of each stored sale. Names are compared stripped and in
+    lower case; a sale counts an item once. Pairs are formed inside each sale and counted before
+    they are shuffled.
+    """
+    names = F.array_sort(F.array_distinct(F.filter(
+        F.transform("items", lambda it: F.lower(strip(it["item_name"]))), lambda name: name.isNotNull() & (name != ""))))
+    held = sales.select(names.alias("names"))
+    pairs = held.select(F.explode(F.flatten(F.transform("names", lambda a: F.transform(
+        F.filter("names", lambda b: a < b), lambda b: F.struct(a.alias("item_a"), b.alias("item_b")))))).alias("pair"))
+    each = held.select(F.explode("names").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    side = lambda s: each.select(F.col("item").alias(f"item_{s}"), F.col("n").alias(f"sales_{s}"))
+    total = sales.agg(F.count(F.lit(1)).alias("_n"))
+    counted = pairs.groupBy("pair.item_a", "pair.item_b").agg(F.count(F.lit(1)).alias("sales"))
+    return counted.join(side("a"), "item_a").join(side("b"), "item_b").crossJoin(F.broadcast(total)).select(
+        "item_a", "item_b", "sales", "sales_a", "sales_b",
+        (F.col("sales").cast("double") * F.col("_n") / (F.col("sales_a").cast("double") * F.col("sales_b"))).alias("lift"))

@@ -42,9 +42,7 @@ def normalize_units(lines: DataFrame) -> DataFrame:
 
 
 def stock_status(items: DataFrame) -> DataFrame:
-    q, t = F.col("quantity"), F.col("reorder_threshold")
-    status = F.when(q == 0, "out").when((q <= t) & (t > 0), "low").otherwise("ok")
-    return items.select("item_id", "name", "quantity", "reorder_threshold", status.alias("status"))
+    return items.select("item_id", "name", "quantity", "reorder_threshold", _status())
 
 
 def stock_kpis(items: DataFrame) -> DataFrame:
@@ -144,12 +142,12 @@ def sale_stock_deduction(items: DataFrame, sold: DataFrame) -> DataFrame:
 
 
 def stock_ledger(items: DataFrame, lines: DataFrame, deliveries: DataFrame, sold: DataFrame,
-                 adjustments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Balance per item after every delivery line, sale item and manual change, floored at zero.
+                 adjustments: DataFrame) -> DataFrame:
+    """The movement log: the balance of an item after every delivery line, sale item and manual change, floored at zero.
 
     ``sold`` holds stored sale items with the sale ``timestamp``. At equal times
     deliveries come first, then sales, then adjustments. A sale for an item that a
-    delivery creates later is ignored. Returns (final balances by name, movement log).
+    delivery creates later is ignored. ``ledger_balances`` gives what is left at the end.
     """
     stock = items.select("item_id", "name", F.lower("name").alias("_key"), F.col("quantity").alias("opening"))
     rl = receivable_lines(lines).join(deliveries.select("delivery_id", "created_at"), "delivery_id", "left")
@@ -176,13 +174,39 @@ def stock_ledger(items: DataFrame, lines: DataFrame, deliveries: DataFrame, sold
     )
     events = deliv.unionByName(tracked_sales).unionByName(adj)
     openings = stock.select("_key", "opening")
-    bal = floored_balances(events, openings, "_key", order, "change", day_of("at"))
+    return floored_balances(events, openings, "_key", order, "change", day_of("at"))
+
+
+def ledger_balances(items: DataFrame, lines: DataFrame, log: DataFrame) -> DataFrame:
+    """``_key``, ``name``, ``quantity`` and ``changes`` of each tracked or delivered item, from the written ``log``."""
+    stock = items.select("name", F.lower("name").alias("_key"), F.col("quantity").alias("opening"))
     names = stock.select("_key", "name").unionByName(
         receivable_lines(lines).groupBy("_key").agg(
             F.min_by(title_case(strip(F.col("description"))), F.col("line_id")).alias("name"))
         .join(stock.select("_key"), "_key", "left_anti"))
-    final = final_balances(bal, openings, "_key", order).join(names, "_key").select("name", "quantity", "changes")
-    return final, bal
+    final = final_balances(log, stock, "_key", ["at", "kind", "ref", "seq"])
+    return final.join(names, "_key").select("_key", "name", "quantity", "changes")
+
+
+def _status() -> F.Column:
+    """``out``, ``low`` (at or below a threshold above zero) or ``ok``."""
+    q, t = F.col("quantity"), F.col("reorder_threshold")
+    return F.when(q == 0, "out").when((q <= t) & (t > 0), "low").otherwise("ok").alias("status")
+
+
+def reorder_sheet(balances: DataFrame, items: DataFrame, lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What to reorder and from whom: status of each item of ``ledger_balances`` and its last purchase.
+
+    The last purchase is the receivable line of the delivery stored last, by highest line_id; its
+    price stays null if it has none. Items that a delivery created have no threshold.
+    """
+    thresholds = items.select(F.lower("name").alias("_key"), "reorder_threshold")
+    bought = receivable_lines(lines).join(deliveries.select("delivery_id", "supplier_name", "delivery_date", "created_at"), "delivery_id")
+    last = bought.groupBy("_key").agg(F.max_by(F.struct("supplier_name", "delivery_date", "unit_price"), F.struct("created_at", "line_id")).alias("last"))
+    sheet = balances.join(thresholds, "_key", "left").join(last, "_key", "left").withColumn(
+        "reorder_threshold", F.coalesce("reorder_threshold", F.lit(0)).cast("decimal(18,3)"))
+    return sheet.select("name", "quantity", "reorder_threshold", _status(), F.col("last.supplier_name").alias("last_supplier"),
+                        F.col("last.delivery_date").alias("last_delivery"), F.col("last.unit_price").alias("last_price"))
 
 
 def reverse_deliveries(received: DataFrame, moves: DataFrame, delivery_ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

@@ -68,6 +68,11 @@ def monthly_pnl(spark: SparkSession, root: str, cogs_rate=0.30) -> DataFrame:
     return Fin.monthly_pnl(monthly_revenue(spark, root), employees(spark, root), expenses(spark, root), cogs_rate)
 
 
+def cost_of_goods_check(spark: SparkSession, root: str, cogs_rate=0.30) -> DataFrame:
+    return Fin.cost_of_goods_check(monthly_revenue(spark, root), read_table(spark, root, "supplier_deliveries"),
+                                   read_table(spark, root, "supplier_returns"), cogs_rate)
+
+
 def cumulative_pnl(spark: SparkSession, root: str) -> DataFrame:
     return Fin.cumulative_pnl(monthly_pnl(spark, root))
 

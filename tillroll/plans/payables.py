@@ -119,6 +119,14 @@ def supplier_month_matrix(spark: SparkSession, root: str) -> DataFrame:
     return P.supplier_month_matrix(_t(spark, root, "supplier_deliveries"))
 
 
+def purchase_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return P.purchase_price_changes(_t(spark, root, "supplier_deliveries"), _t(spark, root, "delivery_lines"))
+
+
+def allocate_credits(spark: SparkSession, root: str) -> DataFrame:
+    return P.allocate_credits(_t(spark, root, "supplier_deliveries"), _t(spark, root, "supplier_returns"), advances(spark, root))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
 AGED_DELIVERIES_SQL = """
 SELECT delivery_id, supplier_name, amount,

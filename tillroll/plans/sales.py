@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import sales_feed, sales_reports as R
-from tillroll.sources.tables import read_table, spread
+from tillroll.session import store_root
+from tillroll.sources.tables import read_table, save_tables, spread
 
 DEFAULT_RUN_AT = "2026-07-01 00:00:00"
 
@@ -67,14 +68,14 @@ def filter_sales(spark: SparkSession, root: str, month="2026-03-01", start="2026
 
 
 def items_of_sales(spark: SparkSession, root: str) -> DataFrame:
-    data = load_sales(spark, root)
-    selection = R.filter_sales(data.sales, "2026-03-01", "2026-03-05", "2026-03-20", None, ("card", "cash"))
-    return R.items_of_sales(data.items, selection).select(
+    """Items of the selected sales; they travel with their sale, so the selection needs no join."""
+    selection = R.filter_sales(R.with_calendar(load_sales(spark, root).winners), "2026-03-01", "2026-03-05", "2026-03-20", None, ("card", "cash"))
+    return sales_feed.sale_items(selection).select(
         "transaction_id", "item_index", "item_name", "category", "quantity", "subtotal")
 
 
 def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
-    sales = stored_sales(spark, root)
+    sales = save_tables(store_root(spark, "stored-sales"), sales=stored_sales(spark, root))["sales"]
     selection = R.filter_sales(sales, "2026-03-01", "2026-03-05", "2026-03-20", None, ("card", "cash"))
     return R.sales_kpis(selection, sales, "2026-02-01")
 
@@ -111,6 +112,11 @@ def top_items(spark: SparkSession, root: str) -> DataFrame:
     return R.top_items(load_sales(spark, root).items)
 
 
+def items_sold_together(spark: SparkSession, root: str) -> DataFrame:
+    sales = save_tables(store_root(spark, "sale-baskets"), sales=load_sales(spark, root).winners.select("transaction_id", "items"))["sales"]
+    return R.items_sold_together(sales)
+
+
 def top_server(spark: SparkSession, root: str) -> DataFrame:
     return R.top_server(stored_sales(spark, root))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import payables as P
 from tillroll.operators import stock as St
+from tillroll.operators.sales_feed import sale_items
 from tillroll.plans.sales import load_sales
 from tillroll.session import store_root
 from tillroll.sources.tables import read_table, save_tables
@@ -59,15 +60,24 @@ def sale_stock_deduction(spark: SparkSession, root: str) -> DataFrame:
     return St.sale_stock_deduction(_t(spark, root, "stock_items"), load_sales(spark, root).items)
 
 
+def _ledger_balances(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Write the movement log, with the balance after each change, and then what it leaves of each item."""
+    sold = sale_items(load_sales(spark, root).winners, "timestamp")
+    items, lines = _t(spark, root, "stock_items"), _t(spark, root, "delivery_lines")
+    log = St.stock_ledger(items, lines, _t(spark, root, "supplier_deliveries"), sold, _t(spark, root, "stock_adjustments"))
+    log = save_tables(store, stock_movements=log)["stock_movements"]
+    return save_tables(store, item_balances=St.ledger_balances(items, lines, log))["item_balances"]
+
+
 def stock_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Writes the movement log, with the balance after each change, and the final balances to ``store``."""
-    from tillroll.operators.sales_feed import sale_items
+    """Writes the movement log and the final balances to ``store``; returns the balances."""
+    return _ledger_balances(spark, root, store or store_root(spark, "stock-ledger")).drop("_key")
 
-    sold = sale_items(load_sales(spark, root).winners, "timestamp")
-    target = store or store_root(spark, "stock-ledger")
-    final, moves = St.stock_ledger(_t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"),
-                               _t(spark, root, "supplier_deliveries"), sold, _t(spark, root, "stock_adjustments"))
-    return save_tables(target, stock_movements=moves, item_balances=final)["item_balances"]
+
+def reorder_sheet(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Status, last supplier and last price of every item, from the stock ledger written to ``store``."""
+    balances = _ledger_balances(spark, root, store or store_root(spark, "stock-ledger"))
+    return St.reorder_sheet(balances, _t(spark, root, "stock_items"), _t(spark, root, "delivery_lines"), _t(spark, root, "supplier_deliveries"))
 
 
 def reverse_deliveries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
