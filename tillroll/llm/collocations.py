@@ -97,7 +97,7 @@ def sort_suffixes(suffixes: np.ndarray, weights: np.ndarray, least: int) -> tupl
     ``suffixes`` has a row each, filled up with zeros. Only row numbers are moved.
     """
     found, counts = [], []
-    open_parts = [(np.arange(len(suffixes)), 0)]
+    open_parts = [(np.arange(len(suffixes)), 0)] if len(suffixes) else []
     while open_parts:
         rows, depth = open_parts.pop()
         values = suffixes[rows, depth]
