@@ -83,6 +83,18 @@ def test_linked_sets_share_two_signatures():
         assert shingle_join.least_differences(shingle_join.parity(a), shingle_join.parity(b)) <= len(a) + len(b) - 2 * both
 
 
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_sets_just_at_the_threshold_share_two_signatures(percent):
+    rng = np.random.default_rng(percent)
+    new = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    for size in [4, 7, 10, *range(20, 1100, 9)]:
+        both, apart = new(size), new(size * (100 - percent) // percent)
+        cut = int(rng.integers(0, len(apart) + 1))
+        a, b = np.sort(np.r_[both, apart[:cut]]), np.sort(np.r_[both, apart[cut:]])
+        if len(apart):
+            assert len(np.intersect1d(shingle_join.signatures(a, percent), shingle_join.signatures(b, percent))) >= 2
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))

@@ -2,10 +2,10 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Sets of similar size fall into the same size band. For each band the hash
-domain of shingles is cut into groups of three parts, and each group gives one
-signature for each two of its parts. Two linked sets differ in so few shingles that
-some groups hold at most one difference, so at least two signatures are shared; sets
-that share none are never compared. Equal sets are collapsed to one class first.
+domain of shingles is cut into groups of parts, and each group gives one signature for
+each subset that leaves out one of its parts. Two linked sets differ in so few shingles
+that some groups hold at most one difference, so at least two signatures are shared;
+sets that share none are never compared. Equal sets are collapsed to one class first.
 
 Only connections matter for groups of near copies: a bucket of equal signatures is
 compared with a few pivots at a time, pairs already connected are skipped, and the rest
@@ -26,7 +26,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import mix, shingles, slices, words
 from tillroll.llm.storage import stored, stored_lean, table
 
-PARTS = 3
+PARTS = 2  # of a group; more parts tell sets apart better, but give more signatures
 SKETCH = 4  # 64-bit integers
 BROADCAST_ROWS = 1_000_000
 PIVOTS = 8  # of a bucket in the first pass; eight times as many in each later one
@@ -38,8 +38,8 @@ def differences(size: int, percent: int) -> int:
     return (100 - percent) * (size + largest) // (100 + percent)
 
 
-def _enumerated(total: int, percent: int) -> int:
-    """Groups to enumerate for a set of ``total``: more than can hold two differences, and some to spare."""
+def _groups(total: int, percent: int) -> int:
+    """Groups of a band of sets up to ``total``: more than can hold two differences, and some to spare."""
     return int((differences(total, percent) // 2 + 1) * 1.15) + 3
 
 
@@ -47,31 +47,27 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set of sorted distinct 64-bit ``hashes``.
 
     A set in band ``b`` has up to 2**b shingles, and is also enumerated for the next band
-    when a linked set may lie there. Where too few of its groups have shingles in two
-    parts, every group is enumerated, and the smallest hashes become signatures as well: two
-    linked sets without common groups are both of that kind, and share some of those.
-    Two linked sets that differ always share at least two signatures.
+    when a linked set may lie there. It enumerates groups in order until more of them have
+    shingles in two parts than a linked set can spoil. Of two linked sets, the one that stops
+    first finds two of its signatures in the other. Where a set has too few such groups, all
+    are enumerated and its smallest hashes become signatures as well: two linked sets of that
+    kind share some of those. Two linked sets that differ always share at least two signatures.
     """
     size = len(hashes)
     band, found = (size - 1).bit_length(), []
-    top = hashes >> np.uint64(32)
+    top, needed = hashes >> np.uint64(32), differences(size, percent) // 2 + 2
     for b in (band, band + 1) if size * 100 // percent > 1 << band else (band,):
-        groups = _enumerated(1 << b, percent)
+        groups = _groups(1 << b, percent)
         part = (top * np.uint64(groups * PARTS)) >> np.uint64(32)
         at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        filled, sums = part[at].astype(np.int64), np.add.reduceat(mix(hashes), at)
         content = np.zeros(groups * PARTS, dtype=np.uint64)
-        content[filled] = mix(sums)
+        content[part[at].astype(np.int64)] = mix(np.add.reduceat(mix(hashes), at) + mix(part[at] + np.uint64(b << 40)))
         content = content.reshape(groups, PARTS)
-        used = _enumerated(size, percent)
-        rich = np.count_nonzero(np.count_nonzero(content[:used], axis=1) > 1)
-        sparse = rich <= differences(size, percent) // 2 + 1
-        content = content if sparse else content[:used]
-        seed = mix(np.arange(len(content), dtype=np.uint64) + np.uint64(b << 40))
-        for left, right in ((0, 1), (0, 2), (1, 2)):
-            a, c = content[:, left], content[:, right]
-            found.append(mix(a + mix(c + seed + np.uint64(left * PARTS + right)))[(a | c) != 0])
-        if sparse:
+        rich = np.cumsum(np.count_nonzero(content, axis=1) > 1)
+        content = content[:np.searchsorted(rich, needed) + 1]
+        rest = content.sum(axis=1, dtype=np.uint64)[:, None] - content  # each subset of a group that leaves out one part
+        found.append(mix(rest[rest != 0]))
+        if rich[-1] < needed:
             found.append(mix(hashes[:size - -(-percent * size // 100) + 2] + np.uint64(b)))
     return np.concatenate(found)
 
