@@ -27,7 +27,7 @@ from tillroll.llm.hashing import mix, shingles, slices, words
 from tillroll.llm.storage import stored, stored_lean, table
 
 PARTS = 2  # of a group; more parts tell sets apart better, but give more signatures
-SKETCH = 4  # 64-bit integers
+SKETCH = 8  # 64-bit integers
 BROADCAST_ROWS = 1_000_000
 PIVOTS = 8  # of a bucket in the first pass; eight times as many in each later one
 
@@ -178,7 +178,8 @@ def _components_of(buckets: DataFrame, docs: DataFrame, size: int, percent: int)
         first = ranked.filter(F.col("rank") <= pivots).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"),
                                                            F.col("component").alias("component_a"))
         least = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("sketch_a", F.lit(k)))) for k in range(SKETCH))
-        close = (100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("n_a"))
+        close = ((100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("n_a"))) & (
+            100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
         apart = F.col("component") != F.col("component_a")
         pairs = stored(buckets.withColumnRenamed("id", "b").join(first, "signature").filter(
             (F.col("a") < F.col("b")) & apart & close).select("a", "b").distinct(), "candidate-pairs")
