@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,33 +162,57 @@ RETRYABLE_MARKS = ("529", "429", "overloaded", "rate_limit")
 
 
 def extract_documents(docs: DataFrame, reader: Callable[[bytes, str], str], attempts: int = 3,
-                      waits: tuple[float, ...] = (15.0, 30.0), partitions: int | None = None) -> DataFrame:
+                      waits: tuple[float, ...] = (15.0, 30.0), partitions: int | None = None, saved: str | None = None) -> DataFrame:
     """Read each image with ``reader(content, media_type) -> text`` inside the tasks.
 
     Overload and rate-limit failures are retried after ``waits`` seconds; any other
     failure, or the last retry, becomes an ``error`` row instead of failing the job.
-    The documents are spread over ``partitions`` tasks (one reader call at a time per
-    task), and the result should be written before it is used twice so no document
-    is read again.
+    The documents are spread over ``partitions`` tasks (one reader call at a time per task).
+
+    ``saved`` names a shared folder where every reply is kept as soon as it arrives, under a
+    digest of the image. A task that is repeated, a job that is started again and a second
+    use of the result then take finished images from there; failures are read again. Each
+    reader needs a folder of its own. Without ``saved``, write the result before using it twice.
     """
     marks = RETRYABLE_MARKS
 
+    # These are defined inside the job so executors receive them by value, without this package.
+    def read(content: bytes, media: str) -> tuple[int, str | None, str | None]:
+        for tries in range(1, attempts + 1):
+            try:
+                return tries, reader(content, media), None
+            except Exception as exc:
+                error = str(exc)
+                if tries == attempts or not any(m in error for m in marks):
+                    return tries, None, error
+                time.sleep(waits[min(tries - 1, len(waits) - 1)] if waits else 0)
+
+    def read_once(content: bytes, media: str) -> tuple[int, str | None, str | None]:
+        files, base = fs.FileSystem.from_uri(saved)
+        digest = hashlib.sha256(f"{media}\n".encode() + content).hexdigest()
+        path = f"{base}/{digest[:3]}/{digest}.json"
+        if files.get_file_info(path).is_file:
+            with files.open_input_stream(path) as stream:
+                return *json.loads(stream.read()), None
+        tries, reply, error = read(content, media)
+        if error is None:
+            files.create_dir(f"{base}/{digest[:3]}")
+            part = f"{path}.{uuid.uuid4().hex}"
+            with files.open_output_stream(part) as stream:
+                stream.write(json.dumps([tries, reply]).encode())
+            try:
+                files.move(part, path)  # a reply appears whole or not at all
+            except OSError:
+                if not files.get_file_info(path).is_file:  # else another task has saved the same image
+                    raise
+                files.delete_file(part)
+        return tries, reply, error
+
     def read_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined inside the job so executors receive it by value, without this package.
+        call = read_once if saved else read
         for pdf in batches:
-            rows = []
-            for doc_id, content, media in zip(pdf["doc_id"], pdf["content"], pdf["media_type"]):
-                reply, error, tries = None, None, 0
-                for tries in range(1, attempts + 1):
-                    try:
-                        reply, error = reader(bytes(content), media), None
-                        break
-                    except Exception as exc:
-                        error = str(exc)
-                        if not any(m in error for m in marks) or tries == attempts:
-                            break
-                        time.sleep(waits[min(tries - 1, len(waits) - 1)] if waits else 0)
-                rows.append((int(doc_id), tries, reply, error))
+            rows = [(doc_id, *((0, None, "no content") if content is None else call(bytes(content), media)))
+                    for doc_id, content, media in zip(pdf["doc_id"], pdf["content"], pdf["media_type"], strict=True)]
             yield pd.DataFrame(rows, columns=["doc_id", "attempts", "reply", "error"])
 
     src = docs.select("doc_id", "content", "media_type")

@@ -96,6 +96,8 @@ def checksum_reader():
     return read
 
 
-def extract_documents(spark: SparkSession, root: str, reader=None) -> DataFrame:
+def extract_documents(spark: SparkSession, root: str, reader=None, saved: str | None = None) -> DataFrame:
+    """One reply or failure for each landed image; name the ``saved`` folder of a run that broke off to go on with it."""
     docs = D.read_documents(read_table(spark, root, "document_files"))
-    return D.extract_documents(docs, reader or checksum_reader(), partitions=spark.sparkContext.defaultParallelism)
+    return D.extract_documents(docs, reader or checksum_reader(), partitions=spark.sparkContext.defaultParallelism,
+                               saved=saved or store_root(spark, "document-replies"))
