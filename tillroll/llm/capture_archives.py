@@ -171,11 +171,12 @@ def merge_index(entries: DataFrame, per_range: int = 200_000) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives, read them back and return the merged capture index.
 
-    Pages carry no capture time, so they count as captured one second apart in id order.
+    Pages carry no capture time, so they count as captured one second apart in id order,
+    starting anew after every 2**32 ids. Any 64-bit id will do.
     """
     pages = table(spark, folder, "pages")
     path = store_root(spark, "archives")
-    write_archives(pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds("page_id").alias("captured_at"),
+    write_archives(pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 32))).alias("captured_at"),
                                 F.col("html").alias("payload")), path)
     index = merge_index(stored(read_archives(spark, path), "capture-runs"))
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
