@@ -120,24 +120,36 @@ def _margin(trees: PipelineModel, described: DataFrame) -> DataFrame:
 
 
 def fit_trees(sample: DataFrame, lexicon: np.ndarray) -> tuple[PipelineModel, IsotonicRegressionModel]:
-    """Boosted trees and their calibration, from two parts of ``sample`` (doc_id, text, label, draw)."""
+    """Boosted trees and their calibration, from two parts of ``sample`` (doc_id, text, label, draw).
+
+    If one part has no row, both learn from the whole sample, which must not be empty.
+    """
     described = stored(describe(sample, lexicon).join(sample.select("doc_id", F.col("label").cast("double"), "draw"), "doc_id"), "features")
+    parts = [described.filter("draw < 0.75"), described.filter("draw >= 0.75")]
+    if not all(part.head(1) for part in parts):
+        parts = [described, described]
     trees = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="vector"),
         GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1),
-    ]).fit(described.filter("draw < 0.75").coalesce(1))
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(
-        _margin(trees, described.filter("draw >= 0.75")))
+    ]).fit(parts[0].coalesce(1))
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(_margin(trees, parts[1]))
     return trees, calibration
 
 
 def score_document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 12000) -> DataFrame:
-    """The toxicity of every document, learned from at most ``sample_rows`` labels of two folds in three."""
+    """The toxicity of every document, learned from at most ``sample_rows`` labels of two folds in three.
+
+    Without any label to learn from, every score is 0.5.
+    """
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 3) == 1
     labels = table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
     sample = labelled_sample(docs, labels, sample_rows)
-    lexicon = learn_lexicon(sample.filter("draw < 0.4"))
-    trees, calibration = fit_trees(sample.filter("draw >= 0.4"), lexicon)
-    return calibration.transform(_margin(trees, describe(docs, lexicon))).select(
+    if sample.head(1):
+        lexicon, rest = learn_lexicon(sample.filter("draw < 0.4")), sample.filter("draw >= 0.4")
+        trees, calibration = fit_trees(rest if rest.head(1) else sample, lexicon)
+        scored = calibration.transform(_margin(trees, describe(docs, lexicon)))
+    else:
+        scored = docs.withColumn("score", F.lit(0.5))
+    return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
