@@ -4,7 +4,8 @@ Documents are tokenized in ascending id order. Ids are counted over the whole co
 and the counts give one set of code lengths, from which writer and reader derive the
 same canonical codes. A file holds blocks that are decoded on their own: a block names
 its documents and their token counts, and lists the bit offset of every 128th token, so
-its sections are decoded side by side from one lookup table.
+its sections are decoded side by side from one lookup table. The code lengths lie beside
+the blocks, so a folder of token files can be read without anything else.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillroll.llm.storage import stored, table
+from tillroll.session import store_root
 
 ID = "<u2"
 LONGEST = 20
@@ -237,8 +240,8 @@ def unpack_bits(payload: bytes, sections: np.ndarray, count: int, symbols: np.nd
     return ids.T.reshape(-1)[:count]
 
 
-def write_files(tokens: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Write ``tokens``, as ``tokenize`` gives them, to files; returns their blocks and the code lengths."""
+def write_files(tokens: DataFrame, folder: str) -> None:
+    """Write ``tokens``, as ``tokenize`` gives them, to the new ``folder``: their ``blocks`` and ``code_lengths``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
@@ -270,11 +273,18 @@ def write_files(tokens: DataFrame) -> tuple[DataFrame, np.ndarray]:
     kind = tokens.schema["id"].dataType.simpleString()
     blocks = tokens.mapInArrow(
         encode, f"start long, documents array<{kind}>, n_tokens array<long>, sections array<long>, payload binary")
-    return stored(blocks, "token-files"), lengths
+    blocks.write.parquet(f"{folder}/blocks")
+    used = np.flatnonzero(lengths)
+    tokens.sparkSession.createDataFrame(pd.DataFrame({"token": used, "bits": lengths[used]}), "token long, bits long").coalesce(1).write.parquet(
+        f"{folder}/code_lengths")
+
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``id``, ``start``, ``n_tokens`` and ``ids`` (32-bit little-endian) of every document in a folder of token files."""
+    blocks, used = spark.read.parquet(f"{folder}/blocks"), spark.read.parquet(f"{folder}/code_lengths").toPandas()
+    lengths = np.zeros(int(used["token"].max()) + 1 if len(used) else 0, dtype=np.int64)
+    lengths[used["token"]] = used["bits"]
 
-def read_files(blocks: DataFrame, lengths: np.ndarray) -> DataFrame:
-    """``id``, ``start``, ``n_tokens`` and ``ids`` (32-bit little-endian) of every document in the ``blocks``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols, sizes = decoding_table(lengths)
         for batch in batches:
@@ -300,6 +310,7 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    blocks, lengths = write_files(stored(tokenize(texts, path, end_id=1), "token-ids"))
-    return read_files(blocks, lengths).select(
+    files = store_root(spark, "token-files")
+    write_files(stored(tokenize(texts, path, end_id=1), "token-ids"), files)
+    return read_files(spark, files).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").cast("long").alias("ids_crc32"))
