@@ -39,6 +39,17 @@ def test_odd_texts_have_defined_scores(spark):
     assert toxicity.describe(odd, toxicity._hashed("tea")).count() == 5
 
 
+def test_toxicity_learns_from_few_labels_or_none(spark, scratch):
+    for rows in ([], [(n, n % 2) for n in range(1, 3)], [(n, n % 2) for n in range(40)]):
+        folder = tempfile.mkdtemp(dir=scratch)
+        spark.createDataFrame([(n, "you fool" if n % 2 else "the tea") for n in range(40)], "doc_id long, text string").write.parquet(
+            f"{folder}/documents.parquet")
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        scores = [row["score"] for row in toxicity.score_document_toxicity(spark, folder).collect()]
+        assert len(scores) == 40 and all(0 <= score <= 1 for score in scores)
+        assert rows or set(scores) == {0.5}
+
+
 def test_quality_and_toxicity(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = table(spark, folder, "labels")

@@ -135,6 +135,23 @@ def test_archives_round_trip(spark, scratch):
         assert row["refers_to"] == (None if first == row["record_id"] else first)
 
 
+def test_pages_may_have_any_id(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    ids = [-(2**63), -1, 0, 10**13, 2**63 - 1]
+    spark.createDataFrame([(n, f"http://a.example/{n}", "same") for n in ids], "page_id long, url string, html string").write.parquet(
+        f"{folder}/pages.parquet")
+    found = {row["page_id"]: row["refers_to"] for row in capture_archives.archive_pages(spark, folder).collect()}
+    assert found == {n: None if n == ids[0] else ids[0] for n in ids}
+
+
+def test_no_pages_and_no_tokens(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    assert capture_archives.archive_pages(spark, folder).count() == 0
+    assert token_files.encode_documents(spark, folder).count() == 0
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(4)
     for count in range(7):
@@ -179,16 +196,17 @@ def test_codes_round_trip():
         assert (token_files.unpack_bits(payload, sections, len(ids), *token_files.decoding_table(lengths)) == ids).all()
 
 
-def test_token_files_hold_what_the_tokenizer_gives(spark):
+def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, "It's ΣΑΣ, İstanbul!! <|endoftext|> a\tb 3.5", *near_copies()]
     # capitals that compose with their mark in lower case only, and one that always does
     texts += [f"Tea {word} {word.lower()} {word}s, TWO" for word in ("J\u030c", "H\u0331", "T\u0308", "\u03aa\u0301", "E\u0301")]
-    blocks, lengths = token_files.write_files(token_files.tokenize(docs(spark, texts).select(F.col("doc_id").alias("id"), "text"), path, 1).cache())
+    folder = os.path.join(tempfile.mkdtemp(dir=scratch), "tokens")
+    token_files.write_files(token_files.tokenize(docs(spark, texts).select(F.col("doc_id").alias("id"), "text"), path, 1).cache(), folder)
     start, plain = 0, Tokenizer.from_file(path)
-    for row in token_files.read_files(blocks, lengths).orderBy("id").collect():
+    for row in token_files.read_files(spark.newSession(), folder).orderBy("id").collect():
         ids = np.array([*plain.encode(texts[row["id"]] or "", add_special_tokens=False).ids, 1], dtype="<u4")
         assert row["start"] == start and zlib.crc32(row["ids"]) == zlib.crc32(ids.tobytes())
         start += len(ids)
