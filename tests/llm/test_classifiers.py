@@ -1,7 +1,11 @@
 """Classifiers on held-out documents, and on odd texts."""
 
+import math
 import tempfile
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, quality, toxicity
@@ -13,6 +17,32 @@ def test_languages(spark, small):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
 
 
+def plain_chance(text: bytes, nodes: set, context: bytes, byte: int) -> float:
+    """PPM by its definition: recount what followed ``context``, and escape to the next shorter one."""
+    padded = b" " * language.ORDER + text
+    followed = Counter(padded[at] for at in range(language.ORDER, len(padded)) if padded[at - len(context):at] == context)
+    shorter = (lambda b: plain_chance(text, nodes, context[1:], b)) if context else (lambda b: 1 / 256)
+    if context not in nodes or not followed:
+        return shorter(byte)
+    if byte in followed:
+        return followed[byte] / (followed.total() + len(followed))
+    return len(followed) / (followed.total() + len(followed)) * shorter(byte) / (1 - sum(map(shorter, followed)))
+
+
+def test_code_lengths_equal_plain_counting():
+    text = b"the tea on the table, then the other tea"
+    tree = language.context_tree(pa.array([text.decode()], pa.large_string()))
+    padded = b" " * language.ORDER + text
+    spans = Counter(padded[at + 1 - size:at + 1] for size in range(1, language.ORDER + 1) for at in range(language.ORDER, len(padded)))
+    nodes = {b""} | {span for span, times in spans.items() if times >= 2}
+    for context in (b" the", b"xthe", b"n th", b"zzzz", b"    "):
+        packed = np.array([int.from_bytes(context + bytes([byte])) for byte in range(256)], dtype=np.uint64)
+        bits = language.code_lengths(tree, packed)
+        assert math.isclose(np.exp2(-bits).sum(), 1, rel_tol=1e-9)
+        for byte in b"the x\xff":
+            assert math.isclose(2 ** -bits[byte], plain_chance(text, nodes, context, byte), rel_tol=1e-9)
+
+
 def test_a_rare_language_is_learned(spark, scratch):
     folder = tempfile.mkdtemp(dir=scratch)
     rows = [(n, "the tea is on the table", "en") for n in range(400)] + [(n, "çay masanın üstünde", "tr") for n in range(400, 404)]

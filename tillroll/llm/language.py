@@ -1,14 +1,11 @@
 """Language identification by prediction by partial matching (PPM).
 
-For every language a context tree counts which byte followed the last one, two or none.
-A byte costs the code length that PPM with escape method C and exclusion gives it: it is
-coded in the longest context that has seen it, after an escape from each longer one. The
-counts are frozen after training, so the costs of all contexts fit in one table, and a
-text's code length is a sum of table entries. The language that codes a text shortest is
-its language.
-
-Bytes are reduced to 64 symbols: letters without case, digits, all other ASCII
-characters, and 36 classes of bytes from 128 up.
+For every language a tree of byte contexts counts which byte followed. A context is as long
+as the text supports, up to ``ORDER`` bytes: it grows by a byte where the longer context is
+frequent enough. A byte costs the code length that PPM with escape method C and exclusion
+gives it: it is coded in the longest context that has seen it, after an escape from each
+longer one. Counts are frozen after training, so the cost of each byte in its context and of
+each escape is known beforehand. The language that codes a text shortest is its language.
 """
 
 from __future__ import annotations
@@ -25,59 +22,88 @@ from tillroll.llm.hashing import slices
 from tillroll.llm.sampling import fold, sample_of_each_label
 from tillroll.llm.storage import table
 
-SYMBOLS = 64
-ORDER = 2
+ORDER = 4
+NODES = 50_000  # a context has a node if at least one in so many bytes follows it, so no depth of a tree has more nodes
 UNDETERMINED = "und"
+BLANK = np.uint64(32)
+BYTE = np.uint64(8)
 
-_SYMBOL = np.zeros(256, dtype=np.int32)
-_SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
-_SYMBOL[48:58] = 27
-_SYMBOL[128:] = 28 + np.arange(128) % 36
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
 
 
-def contexts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per byte: the index of its last ``ORDER`` symbols and itself; texts start after a blank."""
-    symbols = _SYMBOL[content]
-    index = symbols.copy()
-    before, starts = symbols, bounds[:-1][bounds[:-1] < bounds[1:]]
-    for k in range(1, ORDER + 1):
-        before = np.r_[np.int32(0), before[:-1]]
-        before[starts] = 0
-        index += before * SYMBOLS**k
-    return index
+def grams(content: np.ndarray, bounds: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Per byte: itself in the lowest eight bits and the ``order`` bytes before it above; texts start after blanks."""
+    before = content.astype(np.uint64)
+    packed, starts = before.copy(), bounds[:-1][bounds[:-1] < bounds[1:]]
+    for k in range(1, order + 1):
+        before = np.r_[BLANK, before[:-1]]
+        before[starts] = BLANK
+        packed |= before << np.uint64(8 * k)
+    return packed
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol in each context, from counts with one axis per symbol of context."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order))).astype(float)
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        rest = np.where(seen > 0, 0, chance)
-        left = rest.sum(-1, keepdims=True)
-        escape = np.where(left > 0, kinds, 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            longer = np.where(seen > 0, seen / (total + escape), escape / (total + escape) * rest / left)
-        chance = np.where(total > 0, longer, chance)
-    return -np.log2(chance)
-
-
-def fit_languages(sample: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages of a bounded ``sample`` (text, label) and their tables of code lengths."""
-    def learn(frame: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(SYMBOLS ** (ORDER + 1), dtype=np.int64)
-        for _, content, bounds in slices(pa.array(frame["text"], pa.large_string())):
-            counts += np.bincount(contexts(content, bounds), minlength=len(counts))
-        lengths = code_lengths(counts.reshape((SYMBOLS,) * (ORDER + 1)))
-        return pd.DataFrame({"label": frame["label"].iloc[:1], "lengths": [lengths.astype(np.float32).tobytes()]})
-
-    rows = sample.groupBy("label").applyInPandas(learn, "label string, lengths binary").collect()
-    rows.sort(key=lambda row: row["label"])
-    tables = [np.frombuffer(row["lengths"], dtype=np.float32) for row in rows]
-    return [row["label"] for row in rows], np.array(tables, dtype=np.float32).reshape(len(rows), SYMBOLS ** (ORDER + 1))
+def _shortened(packed: np.ndarray, order: int) -> np.ndarray:
+    return packed & np.uint64((1 << 8 * (order + 1)) - 1)
 
 
-def identify(docs: DataFrame, languages: list[str], lengths: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def context_tree(texts: pa.Array) -> list[tuple[pd.Series, pd.Series]]:
+    """For each order from 0: bits of each byte seen in a context, and bits added by an escape from each context."""
+    least = max(2, sum(len(content) for _, content, _ in slices(texts)) // NODES)
+    tree, contexts, shorter = [], pd.Index([0], dtype=np.uint64), None
+    for order in range(ORDER + 1):
+        counted = []
+        for _, content, bounds in slices(texts):
+            packed = grams(content, bounds, order)
+            seen, times = np.unique(packed[contexts.get_indexer(packed >> BYTE) >= 0], return_counts=True)
+            counted.append(pd.Series(times, pd.Index(seen, dtype=np.uint64)))
+        counts = pd.concat(counted).groupby(level=0).sum()
+        packed = counts.index.to_numpy(np.uint64)
+        chance = shorter.to_numpy()[shorter.index.get_indexer(_shortened(packed, order - 1))] if order else np.full(len(packed), 1 / 256)
+        nodes = pd.DataFrame({"count": counts.to_numpy(), "chance": chance}).groupby(packed >> BYTE)
+        total, kinds, left = nodes["count"].sum(), nodes["count"].size(), 1 - nodes["chance"].sum()
+        escape = kinds.where(kinds < 256, 0)
+        rest = (escape / (total + escape) / left).where(escape > 0, 1.0)
+        shorter = counts / (total + escape).reindex(packed >> BYTE).to_numpy()
+        tree.append((-np.log2(shorter), -np.log2(rest)))
+        contexts = counts.index[counts.to_numpy() >= least]
+    return tree
+
+
+def code_lengths(tree: list[tuple[pd.Series, pd.Series]], packed: np.ndarray) -> np.ndarray:
+    """Bits of each of the ``grams`` ``packed``."""
+    bits, open_ = np.zeros(len(packed)), np.arange(len(packed))
+    for order in range(ORDER, -1, -1):
+        seen, escapes = tree[order]
+        wanted = _shortened(packed[open_], order)
+        at = seen.index.get_indexer(wanted)
+        bits[open_[at >= 0]] += seen.to_numpy()[at[at >= 0]]
+        open_, wanted = open_[at < 0], wanted[at < 0]
+        at = escapes.index.get_indexer(wanted >> BYTE)
+        bits[open_[at >= 0]] += escapes.to_numpy()[at[at >= 0]]
+    bits[open_] += 8
+    return bits
+
+
+def fit_languages(sample: DataFrame) -> tuple[list[str], list[list[tuple[pd.Series, pd.Series]]]]:
+    """Languages of a bounded ``sample`` (text, label) and their context trees, whose size is bounded by ``NODES``."""
+    def learn(frame: pd.DataFrame) -> pd.DataFrame:
+        parts = [part for level in context_tree(pa.array(frame["text"], pa.large_string())) for part in level]
+        return pd.DataFrame({
+            "label": frame["label"].iloc[0], "part": range(len(parts)),
+            "packed": [part.index.to_numpy(np.uint64).tobytes() for part in parts],
+            "bits": [part.to_numpy(np.float32).tobytes() for part in parts]})
+
+    rows = sample.groupBy("label").applyInPandas(learn, "label string, part int, packed binary, bits binary").collect()
+    trees: dict[str, list[pd.Series]] = {}
+    for row in sorted(rows, key=lambda row: (row["label"], row["part"])):
+        trees.setdefault(row["label"], []).append(pd.Series(
+            np.frombuffer(row["bits"], np.float32), pd.Index(np.frombuffer(row["packed"], np.uint64))))
+    return list(trees), [list(zip(parts[::2], parts[1::2], strict=True)) for parts in trees.values()]
+
+
+def identify(docs: DataFrame, languages: list[str], trees: list[list[tuple[pd.Series, pd.Series]]],
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred``, ``score``, the share of the best language among all, and ``has_letter`` for every text.
 
     A null text or one without any letter is ``und`` with score 0, as is every text if no
@@ -91,12 +117,12 @@ def identify(docs: DataFrame, languages: list[str], lengths: np.ndarray, id_col:
                 best, share, letters = np.full(size, -1), np.zeros(size), np.zeros(size, dtype=bool)
                 full = np.flatnonzero(bounds[:-1] < bounds[1:])
                 if len(full):
-                    letters[full] = np.maximum.reduceat((_SYMBOL[content] > 0) & (_SYMBOL[content] < 27), bounds[full])
+                    letters[full] = np.maximum.reduceat(_LETTER[content], bounds[full])
                     for at in full[~letters[full]]:
                         letters[at] = any(map(str.isalpha, texts[row + int(at)].as_py()))
                 if len(full) and languages:
-                    index = contexts(content, bounds)
-                    bits = np.array([np.add.reduceat(table_[index], bounds[full], dtype=np.float64) for table_ in lengths])
+                    which, distinct = pd.factorize(grams(content, bounds))  # each gram is looked up once
+                    bits = np.array([np.add.reduceat(code_lengths(tree, distinct)[which], bounds[full]) for tree in trees])
                     best[full] = bits.argmin(axis=0)
                     share[full] = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
                     best[~letters], share[~letters] = -1, 0
