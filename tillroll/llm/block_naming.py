@@ -35,7 +35,7 @@ def _numbered(keys: DataFrame, purpose: str) -> DataFrame:
     return stored(keys.sortWithinPartitions(*keys.columns).withColumn("name", F.monotonically_increasing_id()), purpose)
 
 
-def name_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = 32768) -> DataFrame:
+def name_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = 512) -> DataFrame:
     """One row per document: its id, ``text_sha256`` and the identity ``(rounds, name)``.
 
     Texts are compared after lower-casing A-Z; null counts as empty, and an empty text is
