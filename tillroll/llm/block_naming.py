@@ -42,12 +42,11 @@ def name_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one empty block. ``id_col`` must be unique. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), lower_ascii(F.col(text_col)).alias("text"))
-    size = F.greatest(F.lit(1), F.ceil(F.length("text") / block_chars)).cast("int")
-    cut = texts.select("id", "text", size.alias("blocks")).select(
-        "id", "blocks", F.when(F.col("blocks") > 1, F.sha2("text", 256)).alias("whole_sha256"),
-        F.when(F.col("blocks") == 1, F.array("text")).otherwise(F.transform(
-            F.sequence(F.lit(0), F.col("blocks") - 1),
-            lambda i: F.substring(F.col("text"), i * block_chars + 1, F.lit(block_chars)))).alias("parts"))
+    # one pass over the text; a substring for each block would start from the first character every time
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}+"), F.lit(0))
+    parts = texts.select("id", "text", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(pieces).alias("parts"))
+    cut = parts.select("id", F.size("parts").alias("blocks"), "parts",
+                       F.when(F.size("parts") > 1, F.sha2("text", 256)).alias("whole_sha256"))
     blocks = cut.select("id", "blocks", "whole_sha256", F.posexplode("parts").alias("at", "block")).withColumn(
         "digest", F.unhex(F.sha2("block", 256)))
 
