@@ -91,3 +91,15 @@ def test_stream_reads_a_folder_of_part_files_and_goes_on_after_a_stop(spark, scr
     feed(spark, range(1, 7)).write.mode("append").parquet(f"{root}/pos_feed.parquet")
     stored = ingest_sales_stream(spark, root, store)
     assert sorted(row["transaction_id"] for row in stored.collect()) == [f"S{n}" for n in range(1, 9)]
+
+
+def test_a_stream_takes_many_small_files_in_one_run(spark, scratch, small):
+    root = tempfile.mkdtemp(dir=scratch)
+    spark.read.parquet(os.path.join(small, "stock_items.parquet")).write.parquet(f"{root}/stock_items.parquet")
+    feed(spark, range(1, 13)).repartition(4).write.parquet(f"{root}/pos_feed.parquet")
+    together, apart = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    run_stream(spark, root, together)
+    run_stream(spark, root, apart, bytes_per_batch=1)
+    assert RunStore(spark, together).finished().count() == 1 and RunStore(spark, apart).finished().count() > 1
+    ids = [sorted(row["transaction_id"] for row in current_sales(RunStore(spark, store)).collect()) for store in (together, apart)]
+    assert ids[0] == ids[1] and len(ids[0]) == 12

@@ -15,26 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.ingest import current_sales, ingest_batch, sales_totals
 from tillroll.session import store_root
 from tillroll.sources.run_store import RunStore
-from tillroll.sources.tables import SCHEMAS, read_table
+from tillroll.sources.tables import BATCH_BYTES, SCHEMAS, read_table, spread
 
 
-def feed_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, root: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """The landed feed in micro-batches of whole files, ``bytes_per_batch`` together, one file at least."""
     return (
-        spark.readStream.schema(SCHEMAS["pos_feed"]).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.schema(SCHEMAS["pos_feed"]).option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{root.rstrip('/')}/pos_feed*.parquet")
     )
 
 
-def run_stream(spark: SparkSession, root: str, store: str, files_per_batch: int = 1) -> None:
+def run_stream(spark: SparkSession, root: str, store: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Consume everything landed so far (``availableNow``) and stop; safe to call again."""
     stock = read_table(spark, root, "stock_items")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
-        ingest_batch(spark, batch, store, run_at=now, cursor=None, stock_items=stock, run_id=f"batch-{batch_id:010d}")
+        ingest_batch(spark, spread(batch), store, run_at=now, cursor=None, stock_items=stock, run_id=f"batch-{batch_id:010d}")
 
     query = (
-        feed_stream(spark, root, files_per_batch).writeStream.foreachBatch(each_batch)
+        feed_stream(spark, root, bytes_per_batch).writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{store}/_checkpoint")
         .trigger(availableNow=True)
         .start()
