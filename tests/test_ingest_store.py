@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.ingest import current_sales, ingest_batch, run_history, sales_totals, stock_after_sales
 from tillroll.sources.run_store import RunStore
 from tillroll.sources.tables import SCHEMAS
-from tillroll.streaming.sales_stream import ingest_sales_stream, run_stream
+from tillroll.streaming.sales_stream import ingest_sales_stream, live_sales_totals, run_stream
 
 TABLES = ("transactions", "transaction_items", "quarantine", "total_changes", "inventory_movements", "stock_changes")
 
@@ -103,3 +103,11 @@ def test_a_stream_takes_many_small_files_in_one_run(spark, scratch, small):
     assert RunStore(spark, together).finished().count() == 1 and RunStore(spark, apart).finished().count() > 1
     ids = [sorted(row["transaction_id"] for row in current_sales(RunStore(spark, store)).collect()) for store in (together, apart)]
     assert ids[0] == ids[1] and len(ids[0]) == 12
+
+
+def test_live_totals_of_many_small_files_come_from_one_run(spark, scratch, small):
+    root, store = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    spark.read.parquet(os.path.join(small, "stock_items.parquet")).write.parquet(f"{root}/stock_items.parquet")
+    feed(spark, range(1, 13)).repartition(4).write.parquet(f"{root}/pos_feed.parquet")
+    assert live_sales_totals(spark, root, store).agg(F.sum("sales")).first()[0] == 12
+    assert RunStore(spark, store).finished().count() == 1
