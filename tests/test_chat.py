@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tillroll.operators import chat as Ch
+from tillroll.sources.run_store import RunStore
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming.approvals_stream import approvals_stream
 
@@ -98,3 +99,12 @@ def test_stream_agrees_with_the_batch_after_restarts_and_late_messages(spark, sc
         spark.createDataFrame(raw, SCHEMAS["chat_messages"]).coalesce(1).write.mode("append").parquet(f"{root}/chat_messages.parquet")
         got = approvals_stream(spark, root, store)
     assert {tuple(r) for r in got.collect()} == plain_loop(rows)[1]
+
+
+def test_approvals_of_many_small_files_are_settled_in_one_run(spark, scratch):
+    root, store = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    rows = random_chat(80, 7)
+    raw = [(seq, s, T0 + timedelta(seconds=at), None if kind == "media" else kind, str(int(kind == "media")), ["m"]) for seq, s, at, kind in rows]
+    spark.createDataFrame(raw, SCHEMAS["chat_messages"]).repartition(4).write.parquet(f"{root}/chat_messages.parquet")
+    assert {tuple(r) for r in approvals_stream(spark, root, store).collect()} == plain_loop(rows)[1]
+    assert RunStore(spark, store).finished().count() == 1

@@ -73,8 +73,13 @@ ORDER = ["received_at", "msg_seq"]
 DAY = "to_date(received_at)"
 
 
-def _segments(classified: DataFrame) -> DataFrame:
-    """Add ``seg``: the number of confirms and cancels the sender sent up to this message."""
+def with_segments(classified: DataFrame) -> DataFrame:
+    """Add ``seg``: the number of confirms and cancels the sender sent up to this message.
+
+    Messages that have it stay as they are, so jobs can store it once for all that follows.
+    """
+    if "seg" in classified.columns:
+        return classified
     return running_sum(classified, F.col("kind").isin("confirm", "cancel").cast("int"), "sender", ORDER, F.expr(DAY), "seg")
 
 
@@ -98,7 +103,7 @@ def _bursts(photos: DataFrame, window_seconds: int) -> DataFrame:
 
 def batch_submissions(classified: DataFrame, window_seconds: int = 180) -> DataFrame:
     """Assign each photo message to its approval batch: (sender, batch_start, seg) and the batch's ``first_photo``."""
-    photos = _segments(classified).where(F.col("kind") == "media")
+    photos = with_segments(classified).where(F.col("kind") == "media")
     grouped = _bursts(photos, window_seconds).groupBy("sender", "seg", "burst").agg(
         F.sort_array(F.collect_list(F.struct("received_at", "msg_seq"))).alias("photos"))
     init = F.struct(F.lit(None).cast("struct<received_at:timestamp_ntz,msg_seq:bigint>").alias("first"), F.array().cast(
@@ -125,7 +130,7 @@ def resolve_approvals(classified: DataFrame, batches: DataFrame) -> DataFrame:
     """
     per_batch = batches.groupBy("sender", "seg", "batch_start", "first_photo").agg(F.count(F.lit(1)).alias("photos"))
     last = per_batch.groupBy("sender", "seg").agg(F.max(F.struct("batch_start", "first_photo")).alias("_last"))
-    closers = _segments(classified).where(F.col("kind").isin("confirm", "cancel")).select(
+    closers = with_segments(classified).where(F.col("kind").isin("confirm", "cancel")).select(
         "sender", (F.col("seg") - 1).alias("seg"), F.col("kind").alias("_closer"), F.col("received_at").alias("_closed_at"))
     is_last = F.struct("batch_start", "first_photo") == F.col("_last")
     status = (
@@ -147,9 +152,9 @@ def apply_corrections(classified: DataFrame, batches: DataFrame, invoices: DataF
     Per (batch, field) only the latest parsable correction matters: it changes the
     invoices whose photo came before it; photos added later keep their values.
     ``invoices`` has msg_seq, reply_id, invoice_index, supplier_name, date_text,
-    invoice_number and total_text.
+    invoice_number and total_text; its other columns are kept.
     """
-    segs = _segments(classified)
+    segs = with_segments(classified)
     photos = batches.join(segs.select("msg_seq", "received_at"), "msg_seq")
     marks = photos.select("sender", "seg", "received_at", "msg_seq", "batch_start").unionByName(
         segs.where(F.col("kind") == "correction").select(
@@ -172,8 +177,9 @@ def apply_corrections(classified: DataFrame, batches: DataFrame, invoices: DataF
         c = F.col(f)
         return c.isNotNull() & (F.struct(c["received_at"], c["msg_seq"]) > F.struct(F.col("_t"), F.col("msg_seq")))
 
+    fields = {"msg_seq", "reply_id", "invoice_index", "supplier_name", "date_text", "invoice_number", "total_text"}
     return joined.select(
-        "msg_seq", "reply_id", "invoice_index", "sender", "batch_start",
+        "msg_seq", "reply_id", "invoice_index", "sender", "batch_start", *[c for c in invoices.columns if c not in fields],
         F.when(after("supplier"), F.col("supplier.value")).otherwise(F.col("supplier_name")).alias("supplier_name"),
         F.when(after("date"), F.col("date.value")).otherwise(F.col("date_text")).alias("date_text"),
         F.when(after("invoice"), F.col("invoice.value")).otherwise(F.col("invoice_number")).alias("invoice_number"),

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import chat as Ch
 from tillroll.session import store_root
-from tillroll.sources.run_store import RunStore
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.run_store import Attempt, RunStore
+from tillroll.sources.tables import BATCH_BYTES, SCHEMAS, spread
 
 RESULT = ["sender", "batch_start", "first_photo", "photos", "status", "resolved_at"]
 
 
+def _resolved(attempt: Attempt, messages: DataFrame) -> DataFrame:
+    messages = attempt.write("segments", Ch.with_segments(messages))
+    return Ch.resolve_approvals(messages, attempt.write("photo_batches", Ch.batch_submissions(messages))).select(RESULT)
+
+
 def settle_messages(spark: SparkSession, store: str, run: str, messages: DataFrame) -> None:
     """Take in raw ``messages`` as ``run`` and write the approval batches that they open, change or end.
 
@@ -33,14 +38,14 @@ def settle_messages(spark: SparkSession, store: str, run: str, messages: DataFra
         place = F.struct("received_at", "msg_seq")
         since = new.groupBy("sender").agg(F.min(place).alias("_first"))
         if known is None:
-            attempt.write("approvals", Ch.resolve_approvals(new, Ch.batch_submissions(new)).select(RESULT))
+            attempt.write("approvals", _resolved(attempt, new))
             return
         heard = known.drop("run").join(since, "sender")
         closed = heard.where(F.col("kind").isin("confirm", "cancel") & (place < F.col("_first"))).groupBy("sender").agg(F.max(place).alias("_closed"))
         since = attempt.write("unsettled_since", since.join(closed, "sender", "left").select("sender", "_closed"))
         unsettled = lambda df, at: df.join(since, "sender").where(F.col("_closed").isNull() | (at > F.col("_closed"))).drop("_closed")
         tail = attempt.write("unsettled_messages", unsettled(known.drop("run"), place).unionByName(new))
-        result = Ch.resolve_approvals(tail, Ch.batch_submissions(tail)).select(RESULT)
+        result = attempt.write("results", _resolved(attempt, tail))
         gone = unsettled(settled.select("sender", "batch_start", "first_photo").distinct(), F.struct(
             F.col("batch_start").alias("received_at"), F.col("first_photo").alias("msg_seq"))).join(result.select("first_photo"), "first_photo", "left_anti").select(
             "sender", "batch_start", "first_photo", F.lit(0).cast("bigint").alias("photos"), F.lit("withdrawn").alias("status"),
@@ -54,14 +59,14 @@ def current_approvals(runs: RunStore) -> DataFrame:
     return last.select("last.*").where("status != 'withdrawn'")
 
 
-def run_stream(spark: SparkSession, root: str, store: str, chat: str = "chat", files_per_batch: int = 1) -> None:
-    """Take in all messages landed so far and stop; safe to call again."""
+def run_stream(spark: SparkSession, root: str, store: str, chat: str = "chat", bytes_per_batch: int = BATCH_BYTES) -> None:
+    """Take in all messages landed so far and stop; safe to call again. A micro-batch takes files of ``bytes_per_batch``, one at least."""
     landed = (
-        spark.readStream.schema(SCHEMAS["chat_messages"]).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.schema(SCHEMAS["chat_messages"]).option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{root.rstrip('/')}/{chat}_messages*.parquet")
     )
     query = (
-        landed.writeStream.foreachBatch(lambda batch, batch_id: settle_messages(spark, store, f"batch-{batch_id:010d}", batch))
+        landed.writeStream.foreachBatch(lambda batch, batch_id: settle_messages(spark, store, f"batch-{batch_id:010d}", spread(batch)))
         .option("checkpointLocation", f"{store}/_checkpoint")
         .trigger(availableNow=True)
         .start()
