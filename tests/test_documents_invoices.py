@@ -104,3 +104,14 @@ def test_reversal_writes_what_remains_and_what_goes(spark, small, scratch):
     wrong = table("stock_items").join(moved, "_key", "left").join(opening, "_key", "left").filter(
         "quantity != coalesce(opening, 0) + coalesce(moved, 0)")
     assert wrong.count() == 0
+
+
+def test_each_reply_is_parsed_once(spark):
+    texts = ['{"total": 1}', '[{"total": 2}, {"total": 3}]', "[]", "```json\n{\"total\": 4}\n```", '{"_not_invoice": true}', "Error code: 529", "no JSON", "", None]
+    df = spark.createDataFrame([(n, n, "invoice", text) for n, text in enumerate(texts)], "reply_id int, msg_seq int, requested string, reply string")
+    parsed = Inv.parse_extractions(df)
+    assert [tuple(row) for row in parsed.orderBy("reply_id").select("outcome", "invoices").collect()] == [
+        ("invoice", 1), ("invoice", 2), ("invoice", 0), ("invoice", 1), ("not_invoice", 0), ("overloaded", 0), ("error", 0), ("error", 0), ("error", 0)]
+    read = Inv.normalize_invoices(Inv.invoice_objects(parsed))
+    assert sorted((row["reply_id"], row["invoice_index"], row["total_text"]) for row in read.collect()) == [(0, 0, "1"), (1, 0, "2"), (1, 1, "3"), (3, 0, "4")]
+    assert read._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("parsejson") == 1
