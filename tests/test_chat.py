@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tillroll.operators import chat as Ch
+from tillroll.plans.chat import apply_corrections, posting_summary, resolve_approvals
 from tillroll.sources.run_store import RunStore
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming.approvals_stream import approvals_stream
@@ -108,3 +109,8 @@ def test_approvals_of_many_small_files_are_settled_in_one_run(spark, scratch):
     spark.createDataFrame(raw, SCHEMAS["chat_messages"]).repartition(4).write.parquet(f"{root}/chat_messages.parquet")
     assert {tuple(r) for r in approvals_stream(spark, root, store).collect()} == plain_loop(rows)[1]
     assert RunStore(spark, store).finished().count() == 1
+
+
+def test_later_steps_read_stored_batches_not_the_messages_again(spark, small):
+    for job in (posting_summary, apply_corrections, resolve_approvals):
+        assert not [name for name in job(spark, small).inputFiles() if "chat_messages" in name]

@@ -54,56 +54,52 @@ def chat_invoices(spark: SparkSession, root: str, chat: str = "chat") -> DataFra
     return Inv.normalize_invoices(Inv.invoice_objects(parsed))
 
 
-def corrected_invoices(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
-    """Chat invoices with the corrections of their batch applied, fields re-normalised."""
-    cl = classified(spark, root, chat)
-    batches = Ch.batch_submissions(cl)
-    inv = chat_invoices(spark, root, chat)
-    fixed = Ch.apply_corrections(
-        cl, batches, inv.select("msg_seq", "reply_id", "invoice_index", F.col("supplier_raw").alias("supplier_name"),
-                                "date_text", "invoice_number", "total_text"))
-    keep = fixed.select("reply_id", "invoice_index", "sender", "batch_start",
-                        F.col("supplier_name").alias("_supplier"), F.col("date_text").alias("_date"),
-                        F.col("invoice_number").alias("_number"), F.col("total_text").alias("_total"))
-    return inv.join(keep, ["reply_id", "invoice_index"]).withColumns({
-        "supplier_raw": F.col("_supplier"), "date_text": F.col("_date"), "invoice_number": F.col("_number"),
-        "total_text": F.col("_total"), "supplier_name": Inv.normalize_supplier(F.col("_supplier")),
-    }).drop("_supplier", "_date", "_number", "_total")
+def settled_chat(spark: SparkSession, root: str, chat: str = "chat") -> dict[str, DataFrame]:
+    """The classified ``messages`` of a chat, its photo ``batches`` and their ``approvals``.
+
+    Each is worked out once and written, as the steps that follow read them many times.
+    """
+    folder = store_root(spark, f"{chat}-approvals")
+    cl = save_tables(folder, messages=Ch.with_segments(classified(spark, root, chat)))["messages"]
+    batches = save_tables(folder, batches=Ch.batch_submissions(cl))["batches"]
+    return {"messages": cl, "batches": batches} | save_tables(folder, approvals=Ch.resolve_approvals(cl, batches))
+
+
+def corrected_invoices(spark: SparkSession, root: str, settled: dict[str, DataFrame], chat: str = "chat") -> DataFrame:
+    """Invoices of a ``settled_chat`` with the corrections of their batch applied, fields re-normalised."""
+    read = chat_invoices(spark, root, chat).drop("supplier_name").withColumnRenamed("supplier_raw", "supplier_name")
+    fixed = Ch.apply_corrections(settled["messages"], settled["batches"], read)
+    return fixed.withColumnRenamed("supplier_name", "supplier_raw").withColumn("supplier_name", Inv.normalize_supplier(F.col("supplier_raw")))
 
 
 def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return corrected_invoices(spark, root).select(
+    return corrected_invoices(spark, root, settled_chat(spark, root)).select(
         "reply_id", "invoice_index", "msg_seq", "sender", "batch_start", "supplier_name", "date_text",
         "invoice_number", "total_text")
 
 
-def approvals(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
-    cl = classified(spark, root, chat)
-    return Ch.resolve_approvals(cl, Ch.batch_submissions(cl))
-
-
 def resolve_approvals(spark: SparkSession, root: str) -> DataFrame:
-    return approvals(spark, root).select("sender", "batch_start", "photos", "status", "resolved_at")
+    return settled_chat(spark, root)["approvals"].select("sender", "batch_start", "photos", "status", "resolved_at")
 
 
-def confirmed_invoices(spark: SparkSession, root: str, chat: str = "chat") -> DataFrame:
+def confirmed_invoices(spark: SparkSession, root: str, chat: str = "chat", settled: dict[str, DataFrame] | None = None) -> DataFrame:
     """Cleaned invoices of confirmed batches, with ``run_date``, the day of the confirm."""
-    confirmed = approvals(spark, root, chat).where(F.col("status") == "confirmed").select(
+    settled = settled or settled_chat(spark, root, chat)
+    confirmed = settled["approvals"].where(F.col("status") == "confirmed").select(
         "sender", "batch_start", F.to_date("resolved_at").alias("run_date"))
-    return clean(corrected_invoices(spark, root, chat).join(confirmed, ["sender", "batch_start"]))
+    return clean(corrected_invoices(spark, root, settled, chat).join(confirmed, ["sender", "batch_start"]))
 
 
 def posting_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per confirmed batch: invoices saved, skipped as duplicate, failed readings and the total read."""
-    cl = classified(spark, root)
-    batches = Ch.batch_submissions(cl)
-    confirmed = Ch.resolve_approvals(cl, batches).where(F.col("status") == "confirmed").select(
-        "sender", "batch_start")
-    read = save_tables(store_root(spark, "confirmed-invoices"), invoices=confirmed_invoices(spark, root).drop("inv"))["invoices"]
+    settled = settled_chat(spark, root)
+    confirmed = settled["approvals"].where(F.col("status") == "confirmed").select("sender", "batch_start")
+    invoices = confirmed_invoices(spark, root, settled=settled).drop("inv")
+    read = save_tables(store_root(spark, "confirmed-invoices"), invoices=invoices)["invoices"]
     per_inv = Inv.flag_duplicates(read, *stored_invoices(spark, root)).groupBy("sender", "batch_start").agg(
         F.count_if(~F.col("duplicate")).alias("saved"), F.count_if(F.col("duplicate")).alias("skipped"),
         F.count(F.lit(1)).alias("invoices"))
-    outcomes = Inv.parse_extractions(chat_replies(spark, root)).join(batches, "msg_seq").groupBy(
+    outcomes = Inv.parse_extractions(chat_replies(spark, root)).join(settled["batches"], "msg_seq").groupBy(
         "sender", "batch_start").agg(F.count_if(F.col("outcome").isin("error", "overloaded")).alias("failed"))
     return confirmed.join(per_inv, ["sender", "batch_start"], "left").join(
         outcomes, ["sender", "batch_start"], "left").select(
