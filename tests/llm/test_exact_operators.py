@@ -6,14 +6,16 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import block_naming, capture_archives, decontamination, differencing, packing, shingle_join, token_files
+from tillroll.llm import block_naming, capture_archives, decontamination, differencing, hashing, packing, shingle_join, token_files
 
 ODD = [None, "", " \t\n", "a", "A", "a a", "É é", "é É", "Tea for two", "tea FOR two", "x" * 5000, "tea for two "]
 
@@ -40,6 +42,19 @@ def near_copies(seed=1):
     return texts
 
 
+def test_hashing_words_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(hashing, "_powers", [])
+    texts = pa.array(["some words of a text " * 100] * 2000)
+    tracemalloc.start()
+    try:
+        count = sum(len(hashing.words(content, bounds)[0]) for _, content, bounds in hashing.slices(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 2000 * 500
+    assert peak < 40 << 20
+
+
 @pytest.mark.parametrize("block_chars", [3, 32768])
 def test_equal_texts(spark, block_chars):
     texts = ODD + ["abcdefgh", "abcdefgi", "ABCdefgh"]

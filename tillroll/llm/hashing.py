@@ -1,8 +1,9 @@
 """Words of many texts at once, as arrays of 64-bit hashes.
 
 Arrow hands a task the UTF-8 bytes of a whole batch in one buffer. Words are found and
-hashed there with array operations, in slices of a few megabytes, without making a
-Python string per word.
+hashed there with array operations, in slices, without making a Python string per word.
+Arrays over the bytes of a slice take some 36 times its size, in every worker at once,
+so slices are half a megabyte.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
 
